@@ -19,11 +19,14 @@ from pyspark.sql import types as T
 from pagewise.functions import json as J
 
 RECORD_KEYS = ("students", "goals")
-EMPTY_ITEMS = F.array().cast("array<variant>")
+
+
+def _no_items() -> Column:
+    return F.array().cast("array<variant>")
 
 
 def _items(parsed: Column, key: str) -> Column:
-    return F.coalesce(F.try_variant_get(parsed, J.path_of(key), "array<variant>"), EMPTY_ITEMS)
+    return F.coalesce(F.try_variant_get(parsed, J.path_of(key), "array<variant>"), _no_items())
 
 
 def envelope_key(parsed: Column, is_object: Column, keys: Iterable[str] = RECORD_KEYS) -> Column:
@@ -50,7 +53,7 @@ def envelope_items(parsed: Column, is_object: Column, keys: Iterable[str] = RECO
 def passthrough_items(parsed: Column, is_object: Column, is_array: Column) -> Column:
     """The body as data: an object is one record, an array one per element."""
     return (
-        F.when(is_array, F.coalesce(F.try_variant_get(parsed, "$", "array<variant>"), EMPTY_ITEMS))
+        F.when(is_array, F.coalesce(F.try_variant_get(parsed, "$", "array<variant>"), _no_items()))
         .when(is_object, F.array(parsed))
     )
 
