@@ -11,6 +11,7 @@ numbers keep their full precision.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -266,3 +267,64 @@ def concat_records(*batches: DataFrame) -> DataFrame:
     for b in batches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
+
+
+# ---------------------------------------------------------------- RESPONSE to RECORD to typed rows
+
+
+def unnest_records(responses: DataFrame, body: str = "body") -> DataFrame:
+    """RECORD rows of successful responses: the records key's elements, else the body as data.
+
+    Keeps every other input column and adds ``pos`` (0-based) and ``record``
+    (JSON text, numbers at full precision). A successful body that is not
+    valid JSON fails the action instead of giving no rows.
+    """
+    keep = [c for c in responses.columns if c not in (body, "headers", "reason")]
+    v = J.parse(body)
+    ok = responses.filter(F.col("status_code") < 400).withColumn("_v", v)
+    ok = ok.filter(
+        F.when(F.col("_v").isNull(), F.raise_error(F.lit("successful response is not valid JSON"))).otherwise(F.lit(True))
+    )
+    items = chosen_items(F.col("_v"), J.is_object_text(F.col(body), F.col("_v")), J.is_array_text(F.col(body), F.col("_v")))
+    return ok.select(*keep, F.posexplode(items).alias("pos", "_item")).select(*keep, "pos", record_text(F.col("_item")).alias("record"))
+
+
+def _kept_names(records: DataFrame, fields: Iterable[str], text: str) -> list[Column]:
+    names = set(fields)
+    return [F.col(c).alias("_" + c if c in names else c) for c in records.columns if c != text]
+
+
+def decode_records(records: DataFrame, schema: T.StructType, mode: str = "FAILFAST", text: str = "record") -> DataFrame:
+    """Typed rows of RECORD text under a declared schema, without coercion.
+
+    ``FAILFAST`` fails the action on a record whose present field has the
+    wrong JSON type; ``DROPMALFORMED`` leaves such records out (use
+    :func:`apply_schema` to keep them apart). Other columns are kept, with a
+    ``_`` prefix where a field has the same name.
+    """
+    item = J.parse(text)
+    ok = _struct_ok(item, schema)
+    if mode.upper() == "FAILFAST":
+        checked = records.filter(F.when(~ok, F.raise_error(F.concat(F.lit("malformed record: "), F.col(text)))).otherwise(F.lit(True)))
+    elif mode.upper() == "DROPMALFORMED":
+        checked = records.filter(ok)
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+    kept = _kept_names(checked, schema.fieldNames(), text)
+    return checked.select(*kept, *[_typed_value(J.field(item, f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def infer_schema(records: DataFrame, text: str = "record") -> T.StructType:
+    """One schema covering every record, inferred by Spark's JSON reader over all record texts."""
+    spark = records.sparkSession
+    return spark.read.json(records.select(text).rdd.map(lambda r: r[0])).schema
+
+
+def infer_records(spark: Any, records: DataFrame, text: str = "record") -> DataFrame:
+    """Typed rows with an inferred schema; no records gives no record columns."""
+    schema = infer_schema(records, text)
+    kept = _kept_names(records, schema.fieldNames(), text)
+    if not schema.fields:
+        return records.select(*kept)
+    typed = records.select(*kept, F.from_json(F.col(text), schema).alias("_r"))
+    return typed.select(*[c for c in typed.columns if c != "_r"], *[F.col("_r")[f].alias(f) for f in schema.fieldNames()])
