@@ -273,7 +273,8 @@ class PagedRestReader(DataSourceReader):
             start = _row(o.request_id, o.start_page, reply)
             ranges = plan_ranges(o.start_page, total, o.num_partitions)
             if not ranges:
-                return [PageRange(o.start_page, o.start_page, client.session_token, False, start)]
+                # only the start page: an empty range that carries the start reply
+                return [PageRange(o.start_page + 1, o.start_page, client.session_token, False, start)]
             parts = [PageRange(a, b, client.session_token, i == len(ranges) - 1) for i, (a, b) in enumerate(ranges)]
             parts[0].start = start
             return parts
@@ -290,8 +291,6 @@ class PagedRestReader(DataSourceReader):
                 return
             if partition.start is not None:
                 yield partition.start
-            if partition.start is not None and partition.last == partition.first and not partition.open_end:
-                return
             page, last = partition.first, partition.last
             while page <= last:
                 reply = client.fetch(page_url(o.url, o.page_size, page))
@@ -398,10 +397,11 @@ def _fetcher(token: str, auth_url: str, opts: dict[str, Any], first: bool):
                     else:
                         page = int(r.start_page) if first else int(r.page)
                         last = page if first else int(r.last_page)
+                        grows = not first and bool(r.open_end)
                         while page <= last:
                             reply = client.fetch(page_url(o.url, o.page_size, page))
                             total = total_pages(reply, page)
-                            if not first and page == last and total > last:
+                            if grows and page == last and total > last:
                                 last = total
                             rows.append((*_row(o.request_id, page, reply), total))
                             page += 1
@@ -436,8 +436,8 @@ def fetch(requests: DataFrame, token: str, auth_url: str, concurrency: int = DEF
     pages = more.join(requests.select(*cols), "request_id").select(
         *cols, F.explode(F.sequence(F.col("start_page") + 1, F.col("last_page"))).alias("page"), "last_page"
     )
-    # one row per page: a page range of length one, except the last page, which may grow
-    pages = pages.withColumn("last_page", F.when(F.col("page") == F.col("last_page"), F.col("last_page")).otherwise(F.col("page")))
+    # one row per page; only the row of the reported last page may read on if the total grows
+    pages = pages.withColumn("open_end", F.col("page") == F.col("last_page")).withColumn("last_page", F.col("page"))
     rest = pages.repartition(concurrency, "request_id", "page").mapInPandas(
         _fetcher(token, auth_url, opts, False), FETCH_SCHEMA
     ).checkpoint(eager=True)
