@@ -273,3 +273,37 @@ def run_restart_chains(spark: SparkSession, folder: str) -> DataFrame:
     return G.resolve_chains(runs, "run_id", "resumes_run_id").select(
         "run_id", F.col("root").alias("root_run_id"), F.col("depth").cast("int").alias("depth")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables that state what the reports above
+# return; the test suite compares each report with its statement.
+
+INACTIVE_INSTITUTIONS_FETCHED_SQL = """
+WITH i AS (SELECT DISTINCT institution_id, name, active FROM institutions),
+r AS (
+  SELECT institution_id, count(*) AS runs, max(started_at) AS last_started_at
+  FROM fetch_runs WHERE institution_id IS NOT NULL GROUP BY institution_id
+)
+SELECT i.institution_id, i.name, r.runs, r.last_started_at
+FROM i JOIN r USING (institution_id) WHERE NOT i.active
+"""
+
+REQUEST_COST_BY_ENDPOINT_SQL = """
+WITH runs AS (SELECT endpoint_id, count(*) AS runs FROM fetch_runs GROUP BY endpoint_id),
+per_run AS (
+  SELECT f.endpoint_id, a.run_id, count(*) AS n
+  FROM auth_replies a JOIN fetch_runs f USING (run_id) GROUP BY ALL
+),
+logins AS (SELECT endpoint_id, sum(n) AS logins, sum(n - 1) AS relogins FROM per_run GROUP BY endpoint_id),
+data AS (
+  SELECT f.endpoint_id, count(DISTINCT p.response_id) AS data_requests
+  FROM page_responses p JOIN fetch_runs f USING (run_id) GROUP BY ALL
+)
+SELECT runs.endpoint_id, runs.runs,
+       CAST(coalesce(logins.logins, 0) AS BIGINT) AS logins,
+       CAST(coalesce(logins.relogins, 0) AS BIGINT) AS relogins,
+       coalesce(data.data_requests, 0) AS data_requests,
+       (coalesce(logins.logins, 0) + coalesce(data.data_requests, 0)) / runs.runs AS requests_per_run
+FROM runs LEFT JOIN logins USING (endpoint_id) LEFT JOIN data USING (endpoint_id)
+"""

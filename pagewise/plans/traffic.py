@@ -219,3 +219,102 @@ def frequent_error_messages(spark: SparkSession, folder: str, support: float = 0
     counts = facts.groupBy("message").agg(F.count("*").alias("responses"))
     total = facts.agg(F.count("*")).scalar()
     return counts.filter(F.col("responses") >= F.lit(support) * total)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables that state what the reports above
+# return; the test suite compares each report with its statement.
+
+RESPONSE_CAPTURE_DEDUP_SQL = """
+SELECT DISTINCT ON (response_id) * FROM page_responses
+"""
+
+ERROR_STATUS_SUMMARY_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (response_id) response_id, endpoint_id, status_code, run_id, received_at
+  FROM page_responses WHERE status_code >= 400
+)
+SELECT endpoint_id, status_code, CAST(timezone('UTC', received_at) AS DATE) AS day,
+       count(*) AS responses, count(DISTINCT run_id) AS runs,
+       min(received_at) AS first_at, max(received_at) AS last_at
+FROM d GROUP BY ALL
+"""
+
+TOKEN_EXPIRY_RATE_DAILY_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (response_id) response_id, endpoint_id, requested_at, status_code, body
+  FROM page_responses
+), f AS (
+  SELECT endpoint_id, CAST(timezone('UTC', requested_at) AS DATE) AS day,
+         coalesce(CASE WHEN status_code = 500 AND json_valid(body) AND json_type(body) = 'OBJECT'
+                       THEN json_type(body, '$.message') = 'VARCHAR'
+                            AND lower(json_extract_string(body, '$.message')) = 'token error' END, false) AS tok
+  FROM d
+)
+SELECT day, endpoint_id, count(*) AS requests, count(*) FILTER (WHERE tok) AS token_errors,
+       count(*) FILTER (WHERE tok) / count(*) AS rate
+FROM f GROUP BY ALL
+"""
+
+LARGEST_RESPONSES_TOP_K_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (response_id) response_id, endpoint_id, CAST(strlen(body) AS BIGINT) AS body_bytes
+  FROM page_responses
+), r AS (
+  SELECT endpoint_id,
+         CAST(row_number() OVER (PARTITION BY endpoint_id ORDER BY body_bytes DESC, response_id) AS INTEGER) AS size_rank,
+         response_id, body_bytes
+  FROM d
+)
+SELECT * FROM r WHERE size_rank <= 10
+"""
+
+LATE_CAPTURE_ROWS_SQL = """
+SELECT DISTINCT ON (response_id) response_id, run_id, received_at, logged_at,
+       CAST(floor((epoch_us(logged_at) - epoch_us(received_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM page_responses
+WHERE epoch_us(logged_at) - epoch_us(received_at) > 3600000000
+"""
+
+RESPONSE_LATENCY_PERCENTILES_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (response_id) endpoint_id, epoch_us(received_at) - epoch_us(requested_at) AS lat
+  FROM page_responses
+), r AS (
+  SELECT endpoint_id, lat,
+         row_number() OVER (PARTITION BY endpoint_id ORDER BY lat) AS rn,
+         count(*) OVER (PARTITION BY endpoint_id) AS n
+  FROM d
+)
+SELECT endpoint_id, max(n) AS responses,
+       min(lat) FILTER (WHERE rn >= ceil(0.50 * n)) / 1000.0 AS p50_ms,
+       min(lat) FILTER (WHERE rn >= ceil(0.95 * n)) / 1000.0 AS p95_ms,
+       min(lat) FILTER (WHERE rn >= ceil(0.99 * n)) / 1000.0 AS p99_ms
+FROM r GROUP BY endpoint_id
+"""
+
+PAGE_RETRY_DISTRIBUTION_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (response_id) endpoint_id, run_id, page FROM page_responses WHERE page IS NOT NULL
+), p AS (
+  SELECT endpoint_id, run_id, page, CAST(count(*) AS INTEGER) AS attempts FROM d GROUP BY ALL
+)
+SELECT endpoint_id, attempts, count(*) AS pages FROM p GROUP BY ALL
+"""
+
+RESPONSE_HEADER_INVENTORY_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (response_id) response_id, headers FROM page_responses
+), u AS (
+  SELECT response_id, unnest(headers) AS h FROM d
+), h AS (
+  SELECT response_id, lower(h.name) AS header, h.value AS value FROM u
+), per AS (
+  SELECT header, response_id, count(*) AS c FROM h GROUP BY ALL
+), counts AS (
+  SELECT header, count(*) AS responses, count(*) FILTER (WHERE c > 1) AS repeated FROM per GROUP BY header
+), vals AS (
+  SELECT header, count(DISTINCT value) AS distinct_values FROM h GROUP BY header
+)
+SELECT counts.header, responses, repeated, distinct_values FROM counts JOIN vals USING (header)
+"""
