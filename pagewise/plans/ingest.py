@@ -179,3 +179,58 @@ def institution_summary_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     order = F.struct(F.col("as_of").isNotNull(), "as_of", "run_id")
     best = typed.groupBy("institution_id").agg(F.max(F.struct(order.alias("o"), "student_count", "as_of", "sso")).alias("b"))
     return best.select("institution_id", "b.student_count", "b.as_of", "b.sso")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables that state what the jobs above
+# return; the test suite compares each job with its statement.
+
+STUDENTS_PAGED_INGEST_SQL = """
+WITH runs AS (
+  SELECT f.run_id FROM fetch_runs f JOIN api_endpoints e USING (endpoint_id) WHERE starts_with(e.name, 'students')
+), d AS (
+  SELECT DISTINCT ON (response_id) response_id, run_id, page, requested_at, status_code, body
+  FROM page_responses WHERE page IS NOT NULL AND run_id IN (SELECT run_id FROM runs)
+), j AS (
+  SELECT *, status_code < 400 AS ok,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body::JSON END AS obj
+  FROM d
+), flagged AS (
+  SELECT *,
+         CASE WHEN status_code >= 400
+              THEN NOT (status_code = 500 AND obj IS NOT NULL AND coalesce(json_type(obj, '$.message'), 'NULL') <> 'NULL')
+              ELSE NOT coalesce(json_type(obj, '$.totalPages') IN ('BIGINT', 'UBIGINT')
+                                OR (json_type(obj, '$.totalPages') = 'VARCHAR'
+                                    AND regexp_full_match(json_extract_string(obj, '$.totalPages'), '[0-9]+')), false)
+         END AS fails
+  FROM j
+), bad AS (
+  SELECT DISTINCT run_id FROM flagged WHERE fails
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, page ORDER BY requested_at DESC, response_id DESC) AS k
+    FROM flagged WHERE ok
+  ) WHERE k = 1 AND run_id NOT IN (SELECT run_id FROM bad)
+), arr AS (
+  SELECT run_id, page,
+         CASE WHEN json_type(obj, '$.students') IS NOT NULL THEN json_extract(obj, '$.students')
+              WHEN json_type(obj, '$.goals') IS NOT NULL THEN json_extract(obj, '$.goals')
+              ELSE json_array(obj) END AS items
+  FROM latest
+), recs AS (
+  SELECT run_id, page, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS pos, unnest(items::JSON[]) AS r
+  FROM arr WHERE json_type(items) = 'ARRAY'
+)
+SELECT run_id, page, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN json_type(r, '$.id') IN ('BIGINT', 'UBIGINT') OR (json_type(r, '$.id') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(r, '$.id'), '[0-9]+'))
+            THEN TRY_CAST(json_extract_string(r, '$.id') AS BIGINT) END AS id,
+       json_extract_string(r, '$.firstName') AS first_name,
+       json_extract_string(r, '$.lastName') AS last_name,
+       json_extract_string(r, '$.email') AS email,
+       CASE WHEN json_type(r, '$.institutionId') IN ('BIGINT', 'UBIGINT') OR (json_type(r, '$.institutionId') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(r, '$.institutionId'), '[0-9]+'))
+            THEN TRY_CAST(json_extract_string(r, '$.institutionId') AS BIGINT) END AS institution_id,
+       TRY_CAST(json_extract_string(r, '$.updatedAt') AS TIMESTAMPTZ) AS updated_at
+FROM recs
+"""

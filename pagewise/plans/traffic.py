@@ -318,3 +318,21 @@ WITH d AS (
 )
 SELECT counts.header, responses, repeated, distinct_values FROM counts JOIN vals USING (header)
 """
+
+RESPONSE_CLASSIFY_SQL = """
+WITH d AS (SELECT DISTINCT ON (response_id) response_id, status_code, body FROM page_responses),
+m AS (
+  SELECT response_id, status_code,
+         CASE WHEN status_code = 500 AND json_valid(body) AND json_type(body) = 'OBJECT'
+              THEN json_type(body, '$.message') END AS mtype,
+         CASE WHEN status_code = 500 AND json_valid(body) AND json_type(body) = 'OBJECT'
+              THEN json_extract_string(body, '$.message') END AS mtext
+  FROM d
+)
+SELECT response_id, status_code,
+       CASE WHEN status_code < 400 THEN 'ok'
+            WHEN mtype = 'VARCHAR' AND lower(mtext) = 'token error' THEN 'token_expired'
+            WHEN mtype IS NOT NULL AND mtype <> 'NULL' THEN 'retry'
+            ELSE 'fatal' END AS outcome
+FROM m
+"""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -40,15 +42,44 @@ def _norm(v):
     return v
 
 
-def spark_rows(df: DataFrame, cols: list[str]) -> Counter:
+def canonical_json(text):
+    """JSON text re-serialised with sorted keys and exact numbers, so two engines' texts compare."""
+    if text is None:
+        return None
+    return json.dumps(_numbers(json.loads(text, parse_float=Decimal, parse_int=Decimal)), sort_keys=True)
+
+
+def _numbers(v):
+    """Numbers become tagged doubles, so 54 and 54.0 compare equal.
+
+    DuckDB re-serialises JSON numbers through doubles, so the comparison is
+    at double precision; exact digits of long decimals are tested apart.
+    """
+    if isinstance(v, Decimal):
+        return {"#num": repr(float(v))}
+    if isinstance(v, dict):
+        return {k: _numbers(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_numbers(x) for x in v]
+    return v
+
+
+def spark_rows(df: DataFrame, cols: list[str], json_cols: tuple[str, ...] = ()) -> Counter:
     sel = []
     for c in cols:
         t = df.schema[c].dataType
         sel.append(F.unix_micros(F.col(c)).alias(c) if isinstance(t, (T.TimestampType, T.TimestampNTZType)) else F.col(c))
-    return Counter(_norm(tuple(r)) for r in df.select(*sel).collect())
+    idx = [cols.index(c) for c in json_cols]
+    return Counter(_norm(_canon(tuple(r), idx)) for r in df.select(*sel).collect())
+
+
+def _canon(row: tuple, idx: list[int]) -> tuple:
+    if not idx:
+        return row
+    return tuple(canonical_json(v) if i in idx else v for i, v in enumerate(row))
 
 
-def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], Counter]:
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, json_cols: tuple[str, ...] = ()) -> tuple[list[str], Counter]:
     rel = con.sql(sql)
     cols = rel.columns
     exprs = [
@@ -56,13 +87,14 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], Coun
         for c, t in zip(cols, rel.types)
     ]
     rows = con.sql(f"SELECT {', '.join(exprs)} FROM ({sql})").fetchall()
-    return cols, Counter(_norm(tuple(r)) for r in rows)
+    idx = [cols.index(c) for c in json_cols]
+    return cols, Counter(_norm(_canon(tuple(r), idx)) for r in rows)
 
 
-def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> int:
-    cols, want = duck_rows(con, sql)
+def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, json_cols: tuple[str, ...] = ()) -> int:
+    cols, want = duck_rows(con, sql, json_cols)
     assert [c for c in cols if c not in df.columns] == [], f"missing columns {cols} vs {df.columns}"
-    got = spark_rows(df, cols)
+    got = spark_rows(df, cols, json_cols)
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from pagewise.plans import quality, runs, traffic
+from pagewise.plans import ingest, quality, runs, traffic
 from sqlcheck import assert_same, duck
 
 CASES = {
@@ -20,7 +20,11 @@ CASES = {
     "inactive_institutions_fetched": (runs.inactive_institutions_fetched, runs.INACTIVE_INSTITUTIONS_FETCHED_SQL),
     "request_cost_by_endpoint": (runs.request_cost_by_endpoint, runs.REQUEST_COST_BY_ENDPOINT_SQL),
     "total_pages_drift": (quality.total_pages_drift, quality.TOTAL_PAGES_DRIFT_SQL),
+    "response_classify": (traffic.response_classify, traffic.RESPONSE_CLASSIFY_SQL),
+    "envelope_unnest": (quality.envelope_unnest, quality.ENVELOPE_UNNEST_SQL),
+    "students_paged_ingest": (ingest.students_paged_ingest, ingest.STUDENTS_PAGED_INGEST_SQL),
 }
+JSON_COLUMNS = {"envelope_unnest": ("record",)}
 
 
 def folders():
@@ -33,4 +37,19 @@ def folders():
 def test_report_matches_reference_sql(spark, name, folder):
     query, sql = CASES[name]
     con = duck(folder)
-    assert_same(query(spark, folder), con, sql)
+    assert_same(query(spark, folder), con, sql, JSON_COLUMNS.get(name, ()))
+
+
+def test_unnested_records_keep_long_decimals_exactly(spark, tmp_path):
+    body = '{"totalPages": 1, "page": 1, "goals": [{"id": 7, "currentScore": 12345678901234567890.123456789, "x": 0.1}]}'
+    rows = [(1, 1, 1, 1, 1, 1, 1, 1, "GET", None, None, None, 200, "OK", [], body)]
+    schema = (
+        "response_id bigint, run_id bigint, endpoint_id bigint, institution_id bigint, page int, page_size int, "
+        "attempt int, login_id bigint, http_method string, requested_at timestamp, received_at timestamp, "
+        "logged_at timestamp, status_code int, reason string, headers array<struct<name:string,value:string>>, body string"
+    )
+    folder = tmp_path / "capture"
+    spark.createDataFrame(rows, schema).write.parquet(str(folder / "page_responses.parquet"))
+    out = quality.envelope_unnest(spark, str(folder)).collect()
+    assert len(out) == 1 and out[0].source_key == "goals"
+    assert "12345678901234567890.123456789" in out[0].record and '"x":0.1' in out[0].record
