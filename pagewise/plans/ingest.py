@@ -185,11 +185,25 @@ def institution_summary_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB statements over the same tables that state what the jobs above
 # return; the test suite compares each job with its statement.
 
-STUDENTS_PAGED_INGEST_SQL = """
+def sql_bigint(doc: str, key: str) -> str:
+    """SQL: bigint of a JSON integer or digit string at ``key``, else NULL."""
+    t, v = f"json_type({doc}, '$.{key}')", f"json_extract_string({doc}, '$.{key}')"
+    return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') OR ({t} = 'VARCHAR' AND regexp_full_match({v}, '[0-9]+')) "
+            f"THEN TRY_CAST({v} AS BIGINT) END")
+
+
+def sql_text(doc: str, key: str) -> str:
+    """SQL: the string at ``key`` unchanged, NULL for other kinds."""
+    return f"CASE WHEN json_type({doc}, '$.{key}') = 'VARCHAR' THEN json_extract_string({doc}, '$.{key}') END"
+
+
+# Records landed from paged reads of endpoints whose name starts with {prefix}:
+# run_id, page, pos, response_id, received_at and the record r (JSON).
+LANDED_RECORDS_SQL = """
 WITH runs AS (
-  SELECT f.run_id FROM fetch_runs f JOIN api_endpoints e USING (endpoint_id) WHERE starts_with(e.name, 'students')
+  SELECT f.run_id FROM fetch_runs f JOIN api_endpoints e USING (endpoint_id) WHERE starts_with(e.name, '{prefix}')
 ), d AS (
-  SELECT DISTINCT ON (response_id) response_id, run_id, page, requested_at, status_code, body
+  SELECT DISTINCT ON (response_id) response_id, run_id, page, requested_at, received_at, status_code, body
   FROM page_responses WHERE page IS NOT NULL AND run_id IN (SELECT run_id FROM runs)
 ), j AS (
   SELECT *, status_code < 400 AS ok,
@@ -212,25 +226,25 @@ WITH runs AS (
     FROM flagged WHERE ok
   ) WHERE k = 1 AND run_id NOT IN (SELECT run_id FROM bad)
 ), arr AS (
-  SELECT run_id, page,
+  SELECT run_id, page, response_id, received_at,
          CASE WHEN json_type(obj, '$.students') IS NOT NULL THEN json_extract(obj, '$.students')
               WHEN json_type(obj, '$.goals') IS NOT NULL THEN json_extract(obj, '$.goals')
               ELSE json_array(obj) END AS items
   FROM latest
-), recs AS (
-  SELECT run_id, page, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS pos, unnest(items::JSON[]) AS r
-  FROM arr WHERE json_type(items) = 'ARRAY'
 )
+SELECT run_id, page, response_id, received_at,
+       unnest(range(CAST(json_array_length(items) AS BIGINT))) AS pos, unnest(items::JSON[]) AS r
+FROM arr WHERE json_type(items) = 'ARRAY'
+"""
+
+STUDENTS_PAGED_INGEST_SQL = f"""
+WITH recs AS ({LANDED_RECORDS_SQL.format(prefix="students")})
 SELECT run_id, page, CAST(pos AS INTEGER) AS pos,
-       CASE WHEN json_type(r, '$.id') IN ('BIGINT', 'UBIGINT') OR (json_type(r, '$.id') = 'VARCHAR'
-                 AND regexp_full_match(json_extract_string(r, '$.id'), '[0-9]+'))
-            THEN TRY_CAST(json_extract_string(r, '$.id') AS BIGINT) END AS id,
+       {sql_bigint("r", "id")} AS id,
        json_extract_string(r, '$.firstName') AS first_name,
        json_extract_string(r, '$.lastName') AS last_name,
        json_extract_string(r, '$.email') AS email,
-       CASE WHEN json_type(r, '$.institutionId') IN ('BIGINT', 'UBIGINT') OR (json_type(r, '$.institutionId') = 'VARCHAR'
-                 AND regexp_full_match(json_extract_string(r, '$.institutionId'), '[0-9]+'))
-            THEN TRY_CAST(json_extract_string(r, '$.institutionId') AS BIGINT) END AS institution_id,
+       {sql_bigint("r", "institutionId")} AS institution_id,
        TRY_CAST(json_extract_string(r, '$.updatedAt') AS TIMESTAMPTZ) AS updated_at
 FROM recs
 """

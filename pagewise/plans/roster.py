@@ -287,3 +287,95 @@ def assessment_scores_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     return latest.join(r, "student_id", "left").groupBy("assessment", "grade").agg(
         F.count("*").alias("results"), F.avg("score").alias("avg_score")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables that state what the tables and
+# reports above return; the test suite compares each with its statement.
+
+
+def _sql_int(doc: str, key: str) -> str:
+    return f"TRY_CAST({I.sql_bigint(doc, key)} AS INTEGER)"
+
+
+def _sql_either(doc: str, new: str, old: str, fn) -> str:
+    return f"coalesce({fn(doc, new)}, {fn(doc, old)})"
+
+
+def _sql_ts(text: str) -> str:
+    return f"TRY_CAST({text} AS TIMESTAMPTZ)"
+
+
+def _sql_decimal(doc: str, key: str) -> str:
+    t, v = f"json_type({doc}, '$.{key}')", f"json_extract_string({doc}, '$.{key}')"
+    return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR ({t} = 'VARCHAR' "
+            f"AND regexp_full_match(trim({v}), '[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?')) "
+            f"THEN TRY_CAST({v} AS DECIMAL(38, 9)) END")
+
+
+def _latest_wins_sql(prefix: str, entity: str, fetched_cols: str, archived_cols: str, out_cols: str) -> str:
+    return f"""
+WITH recs AS ({I.LANDED_RECORDS_SQL.format(prefix=prefix)}),
+fetched AS (
+  SELECT {I.sql_bigint("r", "id")} AS id, 1 AS src, received_at AS t, response_id AS q, pos AS p, {fetched_cols}
+  FROM recs
+), archived AS (
+  SELECT {I.sql_bigint("record", "id")} AS id, 0 AS src, landed_at AS t, archive_id AS q, 0 AS p, {archived_cols}
+  FROM record_archive WHERE entity = '{entity}' AND json_valid(record) AND json_type(record) = 'OBJECT'
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, src DESC, t DESC, q DESC, p DESC) AS k
+  FROM (SELECT * FROM fetched UNION ALL BY NAME SELECT * FROM archived) WHERE id IS NOT NULL
+)
+SELECT {out_cols}, CASE src WHEN 1 THEN 'fetched' ELSE 'archived' END AS source FROM ranked WHERE k = 1
+"""
+
+
+STUDENT_ROSTER_UPSERT_SQL = _latest_wins_sql(
+    "students", "students",
+    f"""{I.sql_text("r", "firstName")} AS first_name, {I.sql_text("r", "lastName")} AS last_name,
+       {I.sql_text("r", "email")} AS email, {I.sql_bigint("r", "institutionId")} AS institution_id,
+       {_sql_int("r", "grade")} AS grade, {I.sql_text("r", "status")} AS status,
+       {_sql_ts(I.sql_text("r", "updatedAt"))} AS updated_at""",
+    f"""{_sql_either("record", "firstName", "first_name", I.sql_text)} AS first_name,
+       {_sql_either("record", "lastName", "last_name", I.sql_text)} AS last_name,
+       {I.sql_text("record", "email")} AS email, {I.sql_bigint("record", "institutionId")} AS institution_id,
+       {_sql_int("record", "grade")} AS grade, {I.sql_text("record", "status")} AS status,
+       {_sql_ts(_sql_either("record", "updatedAt", "updated_at", I.sql_text))} AS updated_at""",
+    "id AS student_id, first_name, last_name, email, institution_id, grade, status, updated_at",
+)
+
+GOAL_STATE_UPSERT_SQL = _latest_wins_sql(
+    "goals", "goals",
+    f"""{I.sql_bigint("r", "studentId")} AS student_id, {I.sql_text("r", "status")} AS status,
+       {I.sql_bigint("r", "targetScore")} AS target_score, {_sql_decimal("r", "currentScore")} AS current_score,
+       {_sql_ts(I.sql_text("r", "updatedAt"))} AS updated_at""",
+    f"""{_sql_either("record", "studentId", "student_id", I.sql_bigint)} AS student_id,
+       {I.sql_text("record", "status")} AS status, {I.sql_bigint("record", "targetScore")} AS target_score,
+       {_sql_decimal("record", "currentScore")} AS current_score,
+       {_sql_ts(_sql_either("record", "updatedAt", "updated_at", I.sql_text))} AS updated_at""",
+    "id AS goal_id, student_id, status, target_score, current_score, updated_at",
+)
+
+STUDENTS_PER_INSTITUTION_GRADE_SQL = f"""
+SELECT institution_id, grade, count(*) AS n_students,
+       count(*) FILTER (WHERE lower(trim(status)) = 'active') AS active_students
+FROM ({STUDENT_ROSTER_UPSERT_SQL}) GROUP BY ALL
+"""
+
+ORPHAN_GOALS_SQL = f"""
+SELECT g.goal_id, g.student_id FROM ({GOAL_STATE_UPSERT_SQL}) g
+WHERE g.student_id IS NULL OR g.student_id NOT IN (SELECT student_id FROM ({STUDENT_ROSTER_UPSERT_SQL}))
+"""
+
+STUDENTS_WITHOUT_GOALS_SQL = f"""
+SELECT s.student_id, s.institution_id FROM ({STUDENT_ROSTER_UPSERT_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM ({GOAL_STATE_UPSERT_SQL}) g WHERE g.student_id = s.student_id)
+"""
+
+GOAL_COMPLETION_BY_INSTITUTION_SQL = f"""
+SELECT s.institution_id, count(*) AS goals,
+       count(*) FILTER (WHERE lower(trim(g.status)) = 'completed') AS completed,
+       count(*) FILTER (WHERE lower(trim(g.status)) = 'completed') / count(*) AS completion_rate
+FROM ({GOAL_STATE_UPSERT_SQL}) g LEFT JOIN ({STUDENT_ROSTER_UPSERT_SQL}) s ON g.student_id = s.student_id
+GROUP BY s.institution_id
+"""

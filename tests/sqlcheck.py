@@ -64,22 +64,24 @@ def _numbers(v):
     return v
 
 
-def spark_rows(df: DataFrame, cols: list[str], json_cols: tuple[str, ...] = ()) -> Counter:
+def spark_rows(df: DataFrame, cols: list[str], json_cols: tuple[str, ...] = (), double_cols: tuple[str, ...] = ()) -> Counter:
     sel = []
     for c in cols:
         t = df.schema[c].dataType
         sel.append(F.unix_micros(F.col(c)).alias(c) if isinstance(t, (T.TimestampType, T.TimestampNTZType)) else F.col(c))
     idx = [cols.index(c) for c in json_cols]
-    return Counter(_norm(_canon(tuple(r), idx)) for r in df.select(*sel).collect())
+    dbl = [cols.index(c) for c in double_cols]
+    return Counter(_norm(_canon(tuple(r), idx, dbl)) for r in df.select(*sel).collect())
 
 
-def _canon(row: tuple, idx: list[int]) -> tuple:
+def _canon(row: tuple, idx: list[int], doubles: list[int] = ()) -> tuple:
+    row = tuple(float(v) if i in doubles and v is not None else v for i, v in enumerate(row))
     if not idx:
         return row
     return tuple(canonical_json(v) if i in idx else v for i, v in enumerate(row))
 
 
-def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, json_cols: tuple[str, ...] = ()) -> tuple[list[str], Counter]:
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, json_cols: tuple[str, ...] = (), double_cols: tuple[str, ...] = ()) -> tuple[list[str], Counter]:
     rel = con.sql(sql)
     cols = rel.columns
     exprs = [
@@ -88,13 +90,18 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, json_cols: tuple[str, ..
     ]
     rows = con.sql(f"SELECT {', '.join(exprs)} FROM ({sql})").fetchall()
     idx = [cols.index(c) for c in json_cols]
-    return cols, Counter(_norm(_canon(tuple(r), idx)) for r in rows)
+    dbl = [cols.index(c) for c in double_cols]
+    return cols, Counter(_norm(_canon(tuple(r), idx, dbl)) for r in rows)
 
 
-def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, json_cols: tuple[str, ...] = ()) -> int:
-    cols, want = duck_rows(con, sql, json_cols)
+def assert_same(
+    df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str,
+    json_cols: tuple[str, ...] = (), double_cols: tuple[str, ...] = (),
+) -> int:
+    """Equal rows as multisets; ``double_cols`` compare at double precision (DuckDB reads JSON numbers as doubles)."""
+    cols, want = duck_rows(con, sql, json_cols, double_cols)
     assert [c for c in cols if c not in df.columns] == [], f"missing columns {cols} vs {df.columns}"
-    got = spark_rows(df, cols, json_cols)
+    got = spark_rows(df, cols, json_cols, double_cols)
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
