@@ -46,7 +46,8 @@ def landed_responses(facts: DataFrame) -> DataFrame:
     return facts.join(keep, "response_id", "left_semi")
 
 
-def _land(spark: SparkSession, folder: str, endpoints: DataFrame, fields: Fields) -> DataFrame:
+def land_with_fields(spark: SparkSession, folder: str, endpoints: DataFrame, fields: Fields) -> DataFrame:
+    """Records landed from paged reads of ``endpoints``, typed by ``fields`` (a VARIANT record to a struct)."""
     facts = paged_facts(spark, folder, endpoints, fields)
     landed = landed_responses(facts)
     rows = landed.select(
@@ -59,13 +60,13 @@ def _land(spark: SparkSession, folder: str, endpoints: DataFrame, fields: Fields
 def landed_students(spark: SparkSession, folder: str) -> DataFrame:
     """All typed student records landed from paged students endpoints, with response metadata."""
     eps = C.endpoints_named(spark, folder, prefix="students")
-    return _land(spark, folder, eps, lambda e: R.student_fields(e))
+    return land_with_fields(spark, folder, eps, lambda e: R.student_fields(e))
 
 
 def landed_goals(spark: SparkSession, folder: str) -> DataFrame:
     """All typed goal records landed from paged goals endpoints, with response metadata."""
     eps = C.endpoints_named(spark, folder, prefix="goals")
-    return _land(spark, folder, eps, lambda e: R.goal_fields(e))
+    return land_with_fields(spark, folder, eps, lambda e: R.goal_fields(e))
 
 
 def students_paged_ingest(spark: SparkSession, folder: str) -> DataFrame:
