@@ -28,8 +28,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one captured table from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one captured table from ``folder``.
+
+    ``page_responses`` stored in fewer file splits than the cluster has cores
+    (a few large row groups) is hash-spread by ``response_id`` so that body
+    parsing runs on every core. That is the key capture copies are removed
+    by, so the deduplication that follows needs no second shuffle. Large
+    captures arrive in many splits and are read as they are.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if name == "page_responses":
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores, "response_id")
+    return df
 
 
 def broadcast_checked(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
