@@ -10,6 +10,7 @@ numbers keep their full precision.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -315,9 +316,20 @@ def decode_records(records: DataFrame, schema: T.StructType, mode: str = "FAILFA
 
 
 def infer_schema(records: DataFrame, text: str = "record") -> T.StructType:
-    """One schema covering every record, inferred by Spark's JSON reader over all record texts."""
+    """One schema covering every record, inferred by Spark's JSON reader over all record texts.
+
+    The texts are written as a text table in a new folder under the session's
+    ``spark.checkpoint.dir`` (shared by the cluster) and inferred from there,
+    so inference runs in the JVM on every executor and never re-reads the
+    source. The folder is left for the checkpoint folder's own clean-up.
+    """
     spark = records.sparkSession
-    return spark.read.json(records.select(text).rdd.map(lambda r: r[0])).schema
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster before inferring a schema")
+    folder = f"{base.rstrip('/')}/pagewise-inferred-{uuid.uuid4().hex}"
+    records.select(F.col(text).cast("string")).write.text(folder)
+    return spark.read.json(folder).schema
 
 
 def infer_records(spark: Any, records: DataFrame, text: str = "record") -> DataFrame:
