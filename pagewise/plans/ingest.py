@@ -249,3 +249,19 @@ SELECT run_id, page, CAST(pos AS INTEGER) AS pos,
        TRY_CAST(json_extract_string(r, '$.updatedAt') AS TIMESTAMPTZ) AS updated_at
 FROM recs
 """
+
+GOALS_PAGED_INGEST_SQL = f"""
+WITH recs AS ({LANDED_RECORDS_SQL.format(prefix="goals")})
+SELECT run_id, page, CAST(pos AS INTEGER) AS pos,
+       {sql_bigint("r", "id")} AS id,
+       {sql_bigint("r", "studentId")} AS student_id,
+       {sql_text("r", "status")} AS status,
+       {sql_bigint("r", "targetScore")} AS target_score,
+       CASE WHEN json_type(r, '$.currentScore') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 OR (json_type(r, '$.currentScore') = 'VARCHAR'
+                     AND regexp_full_match(trim(json_extract_string(r, '$.currentScore')),
+                                           '[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?'))
+            THEN TRY_CAST(json_extract_string(r, '$.currentScore') AS DECIMAL(38, 9)) END AS current_score,
+       TRY_CAST({sql_text("r", "updatedAt")} AS TIMESTAMPTZ) AS updated_at
+FROM recs
+"""

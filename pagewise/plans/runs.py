@@ -307,3 +307,22 @@ SELECT runs.endpoint_id, runs.runs,
        (coalesce(logins.logins, 0) + coalesce(data.data_requests, 0)) / runs.runs AS requests_per_run
 FROM runs LEFT JOIN logins USING (endpoint_id) LEFT JOIN data USING (endpoint_id)
 """
+
+AUTHENTICATED_SCAN_LOGIN_SQL = """
+WITH first_login AS (
+  SELECT run_id, status_code, body,
+         row_number() OVER (PARTITION BY run_id ORDER BY requested_at, login_id) AS k,
+         count(*) OVER (PARTITION BY run_id) AS logins
+  FROM auth_replies
+), data AS (
+  SELECT run_id, count(DISTINCT response_id) AS data_requests, min(requested_at) AS first_request_at
+  FROM page_responses GROUP BY run_id
+)
+SELECT f.run_id,
+       coalesce(f.status_code < 400 AND json_valid(f.body) AND json_type(f.body) = 'OBJECT'
+                AND coalesce(json_type(f.body, '$.token'), 'NULL') <> 'NULL', false) AS login_ok,
+       CAST(f.logins AS INTEGER) AS logins,
+       CAST(coalesce(d.data_requests, 0) AS INTEGER) AS data_requests,
+       d.first_request_at
+FROM first_login f LEFT JOIN data d USING (run_id) WHERE f.k = 1
+"""

@@ -31,9 +31,11 @@ CASES = {
     "orphan_goals": (roster.orphan_goals, roster.ORPHAN_GOALS_SQL),
     "students_without_goals": (roster.students_without_goals, roster.STUDENTS_WITHOUT_GOALS_SQL),
     "goal_completion_by_institution": (roster.goal_completion_by_institution, roster.GOAL_COMPLETION_BY_INSTITUTION_SQL),
+    "goals_paged_ingest": (ingest.goals_paged_ingest, ingest.GOALS_PAGED_INGEST_SQL),
+    "authenticated_scan_login": (runs.authenticated_scan_login, runs.AUTHENTICATED_SCAN_LOGIN_SQL),
 }
 JSON_COLUMNS = {"envelope_unnest": ("record",)}
-DOUBLE_COLUMNS = {"goal_state_upsert": ("current_score",)}
+DOUBLE_COLUMNS = {"goal_state_upsert": ("current_score",), "goals_paged_ingest": ("current_score",)}
 
 
 def folders():
