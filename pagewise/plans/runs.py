@@ -220,14 +220,23 @@ def institution_fanout_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def students_missing_from_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Students the previous complete read of an institution returned and its latest did not."""
-    from pyspark.sql import Window
+    """Students the previous complete read of an institution returned and its latest did not.
 
+    The latest and previous runs are two grouped maxima (the second over runs
+    other than the latest), combined map-side, so an institution with a third
+    of all runs never sorts them in one task as a ranking window would.
+    """
     runs = complete_runs(spark, folder)
-    w = Window.partitionBy("institution_id").orderBy(F.col("started_at").desc(), F.col("run_id").desc())
-    ranked = runs.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= 2)
-    latest = ranked.filter("rk = 1").select("institution_id", F.col("run_id").alias("latest_run_id"))
-    previous = ranked.filter("rk = 2").select("institution_id", F.col("run_id").alias("prev_run_id"))
+    order = F.struct("started_at", "run_id")
+    latest = runs.groupBy("institution_id").agg(F.max(order).alias("m")).select(
+        "institution_id", F.col("m.run_id").alias("latest_run_id")
+    )
+    previous = (
+        runs.join(latest, "institution_id")
+        .filter(F.col("run_id") != F.col("latest_run_id"))
+        .groupBy("institution_id").agg(F.max(order).alias("m"))
+        .select("institution_id", F.col("m.run_id").alias("prev_run_id"))
+    )
     landed = I.landed_students(spark, folder).filter(F.col("id").isNotNull()).select("run_id", F.col("id").alias("student_id"))
     prev_ids = landed.join(previous.withColumnRenamed("prev_run_id", "run_id"), "run_id").select("institution_id", "student_id").distinct()
     last_ids = landed.join(latest.withColumnRenamed("latest_run_id", "run_id"), "run_id").select("institution_id", "student_id")
