@@ -379,3 +379,17 @@ SELECT s.institution_id, count(*) AS goals,
 FROM ({GOAL_STATE_UPSERT_SQL}) g LEFT JOIN ({STUDENT_ROSTER_UPSERT_SQL}) s ON g.student_id = s.student_id
 GROUP BY s.institution_id
 """
+
+DUPLICATE_RECORDS_ACROSS_PAGES_SQL = f"""
+WITH s AS (
+  SELECT run_id, page, 'students' AS entity, {I.sql_bigint("r", "id")} AS id
+  FROM ({I.LANDED_RECORDS_SQL.format(prefix="students")})
+), g AS (
+  SELECT run_id, page, 'goals' AS entity, {I.sql_bigint("r", "id")} AS id
+  FROM ({I.LANDED_RECORDS_SQL.format(prefix="goals")})
+)
+SELECT run_id, entity, id AS record_id, CAST(count(*) AS INTEGER) AS occurrences,
+       list_sort(list_distinct(list(page))) AS pages
+FROM (SELECT * FROM s UNION ALL SELECT * FROM g)
+WHERE id IS NOT NULL GROUP BY run_id, entity, id HAVING count(*) > 1
+"""
