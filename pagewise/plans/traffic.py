@@ -336,3 +336,24 @@ SELECT response_id, status_code,
             ELSE 'fatal' END AS outcome
 FROM m
 """
+
+ENDPOINT_VOLUME_DAILY_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (response_id) response_id, endpoint_id, received_at, body
+  FROM page_responses WHERE status_code < 400
+), n AS (
+  SELECT endpoint_id, CAST(timezone('UTC', received_at) AS DATE) AS day, strlen(body) AS bytes,
+         CASE json_type(body)
+           WHEN 'OBJECT' THEN CASE
+             WHEN json_type(body, '$.students') IS NOT NULL
+               THEN coalesce(CASE WHEN json_type(body, '$.students') = 'ARRAY' THEN json_array_length(body, '$.students') END, 0)
+             WHEN json_type(body, '$.goals') IS NOT NULL
+               THEN coalesce(CASE WHEN json_type(body, '$.goals') = 'ARRAY' THEN json_array_length(body, '$.goals') END, 0)
+             ELSE 1 END
+           WHEN 'ARRAY' THEN json_array_length(body)
+           ELSE 0 END AS n
+  FROM d
+)
+SELECT endpoint_id, day, count(*) AS responses, CAST(sum(n) AS BIGINT) AS records, CAST(sum(bytes) AS BIGINT) AS body_bytes
+FROM n GROUP BY ALL
+"""

@@ -34,6 +34,7 @@ CASES = {
     "goals_paged_ingest": (ingest.goals_paged_ingest, ingest.GOALS_PAGED_INGEST_SQL),
     "authenticated_scan_login": (runs.authenticated_scan_login, runs.AUTHENTICATED_SCAN_LOGIN_SQL),
     "duplicate_records_across_pages": (roster.duplicate_records_across_pages, roster.DUPLICATE_RECORDS_ACROSS_PAGES_SQL),
+    "endpoint_volume_daily": (traffic.endpoint_volume_daily, traffic.ENDPOINT_VOLUME_DAILY_SQL),
 }
 JSON_COLUMNS = {"envelope_unnest": ("record",)}
 DOUBLE_COLUMNS = {"goal_state_upsert": ("current_score",), "goals_paged_ingest": ("current_score",)}
