@@ -35,6 +35,7 @@ CASES = {
     "authenticated_scan_login": (runs.authenticated_scan_login, runs.AUTHENTICATED_SCAN_LOGIN_SQL),
     "duplicate_records_across_pages": (roster.duplicate_records_across_pages, roster.DUPLICATE_RECORDS_ACROSS_PAGES_SQL),
     "endpoint_volume_daily": (traffic.endpoint_volume_daily, traffic.ENDPOINT_VOLUME_DAILY_SQL),
+    "total_pages_type_anomalies": (quality.total_pages_type_anomalies, quality.TOTAL_PAGES_TYPE_ANOMALIES_SQL),
 }
 JSON_COLUMNS = {"envelope_unnest": ("record",)}
 DOUBLE_COLUMNS = {"goal_state_upsert": ("current_score",), "goals_paged_ingest": ("current_score",)}
