@@ -97,3 +97,30 @@ def connected_components(members: DataFrame, node: str, key: str) -> DataFrame:
         if changed == 0:
             break
     return labels.select(F.col("n").alias(node), F.col("label").alias("group_id"))
+
+
+def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of an undirected graph given by its links.
+
+    Returns ``node`` and ``component`` (its smallest node) for every node that
+    has a link. Each round links every node's larger neighbours to its smallest one, then
+    every node's smaller neighbours to the smallest of them. Distances shrink by
+    a constant factor each round, so long chains take few rounds, and links never become more.
+    """
+    checkpoint_ready(links.sparkSession)
+    edges = _cut(links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).filter("u > v").distinct())
+    digest = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    before = digest(edges)
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        moved = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u > v")
+        edges = _cut(moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        after = digest(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
