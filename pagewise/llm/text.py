@@ -1,6 +1,6 @@
 """Words, lines and windows of many texts at once, as numpy arrays.
 
-Texts of an Arrow batch are handled in blocks of a few megabytes, so memory does
+Texts of an Arrow batch are handled in blocks of half a megabyte, so memory does
 not grow with the batch; one text is never split. Spans get 64-bit hashes from
 prefix sums of a polynomial, so any span costs the same, whatever its length.
 Two different spans of a corpus share a hash with odds of about one in 2**64.
@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
+BLOCK_TEXTS = 2000
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -72,6 +73,7 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+        end = min(end, row + BLOCK_TEXTS)
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
