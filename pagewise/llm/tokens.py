@@ -46,20 +46,23 @@ class Encoder:
     def _forget(self) -> None:
         self.slots: dict[int, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.places = [0]
+        self.places = np.zeros(1 << 16, np.int64)
 
     def _learn(self, hashes: list[int], pieces: list[str]) -> None:
         for i in range(0, len(pieces), 5000):
             part = pieces[i : i + 5000]
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            start, end = self.places[-1], self.places[-1] + len(found.ids)
+            known = len(self.slots)
+            start = int(self.places[known])
+            end = start + len(found.ids)
             while end > len(self.ids):
                 self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
             self.ids[start:end] = found.ids
             sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
-            self.places.extend((start + np.cumsum(sizes)).tolist())
-        for h in hashes:
-            self.slots[h] = len(self.slots)
+            while known + len(part) >= len(self.places):
+                self.places = np.concatenate((self.places, np.zeros_like(self.places)))
+            self.places[known + 1 : known + len(part) + 1] = start + np.cumsum(sizes)
+            self.slots.update(zip(hashes[i : i + 5000], range(known, known + len(part)), strict=True))
 
     def encode(self, texts: pa.Array):
         """Yield the ids of each text (null: none) as a uint32 array, in order."""
@@ -77,7 +80,7 @@ class Encoder:
             new = [i for i, h in enumerate(keys) if h not in self.slots]
             raw = data.tobytes()
             self._learn([keys[i] for i in new], [raw[starts[sample[i]] : ends[sample[i]]].decode() for i in new])
-            places = np.array(self.places)
+            places = self.places
             slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[inverse]
             sizes = places[slots + 1] - places[slots]
             until = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
