@@ -6,8 +6,9 @@ that leaves at least one segment in which both sets agree. So every set is cut i
 (as many as its size band needs), each segment's content becomes one signature, and only sets with a
 common signature are compared. Small sets would have nearly empty segments; they get half
 as many, and signatures for each segment with any one element deleted, so that one difference in
-a segment is forgiven. The larger set of a pair asks with its fullest segments only, as
-many as the bound needs, since common signatures come from segments with little in them.
+a segment is forgiven. There are a few more segments than the bound needs, so the larger set of
+a pair may leave some out: it asks with those whose signatures its task has seen least
+often, the fullest first. Signatures of passages that many documents share cost nothing then.
 """
 
 from __future__ import annotations
@@ -28,7 +29,11 @@ SHINGLE = 5
 SIMILARITY = 80
 #: Sets of fewer elements than this use one-deletion signatures.
 SMALL = 64
-SKETCH_WORDS = 16
+SKETCH_WORDS = 8
+#: Sets of a group that all others of it are compared with first.
+HUBS = 2
+#: Documents whose signatures are counted before they choose.
+SLICE = 4000
 SEED = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -69,10 +74,11 @@ def _set_keys(elements: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mix(sums[edges[1:]] - sums[edges[:-1]] + np.diff(edges).astype(np.uint64)) >> np.uint64(1)
 
 
-def signatures(elements: np.ndarray, edges: np.ndarray, keys: np.ndarray, up: bool) -> tuple[np.ndarray, np.ndarray]:
+def signatures(elements: np.ndarray, edges: np.ndarray, keys: np.ndarray, up: bool, costs: np.ndarray, count_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of many sets, each with twice the key of its set, plus one if the set asks with it.
 
-    Bands hold the sizes from a power of two to the next. With ``up``, the sets stand in the
+    ``costs`` has how often signatures were seen, by their last bits; ``count_only`` adds to it
+    instead. Any choice of segments finds all similar sets, only the work differs. Bands hold the sizes from a power of two to the next. With ``up``, the sets stand in the
     band above their own, as the smaller partners of sets there, and never ask.
     """
     sizes = np.diff(edges)
@@ -85,7 +91,7 @@ def signatures(elements: np.ndarray, edges: np.ndarray, keys: np.ndarray, up: bo
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     small = (1 << band) <= SMALL
     bound = most_differences((1 << band) - 1)
-    segments = np.where(small, bound // 2 + 2, bound + bound // 12 + 2)
+    segments = np.where(small, bound // 2 + 2, bound + bound // 4 + 2)
     base = np.concatenate((np.zeros(1, np.int64), np.cumsum(segments)))
     owner = np.repeat(np.arange(len(keys)), sizes)
     # elements are sorted, and so are their segments
@@ -96,14 +102,19 @@ def signatures(elements: np.ndarray, edges: np.ndarray, keys: np.ndarray, up: bo
     total, count = sums[cuts[1:]] - sums[cuts[:-1]], np.diff(cuts)
     holder = np.repeat(np.arange(len(keys)), segments)
     name = mix((np.arange(base[-1]) - base[holder]).astype(np.uint64) * np.uint64(64) + band[holder].astype(np.uint64))
+    whole = mix(total + name)
+    slot = (whole % np.uint64(len(costs))).astype(np.int64)
+    if count_only:
+        costs += np.bincount(slot, minlength=len(costs)).astype(costs.dtype)
+        return whole, whole
     asks = np.zeros(base[-1], bool)
     if not up:
-        order = np.argsort(holder * (1 << 32) - count, kind="stable")
+        order = np.lexsort((-count, costs[slot], holder))
         differences = most_differences(sizes)
         needed = np.where(small, differences // 2 + 1, differences + 1)
         asks[order] = np.arange(base[-1]) - base[holder] < needed[holder]
     marked = keys[holder] * np.uint64(2) + asks
-    found, owners = [mix(total + name)], [marked]
+    found, owners = [whole], [marked]
     less = small[owner]
     if less.any():
         at = place[less]
@@ -138,24 +149,31 @@ def set_facts(documents: DataFrame) -> DataFrame:
 
 
 def candidate_groups(documents: DataFrame) -> DataFrame:
-    """``members``: set keys that share a signature with which one of them asks; equal groups only once for each task."""
+    """``askers`` and ``others``: keys of sets with a common signature, by whether they ask with it; equal groups once for each task."""
     buckets = partitions(documents.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task sign once
-        for batch in batches:
-            for _, data, offsets in blocks(batch["text"]):
-                elements, edges = shingle_sets(data, offsets)
-                keys = _set_keys(elements, edges)
-                new = np.zeros(len(keys), bool)
-                for i, (key, size) in enumerate(zip(keys.tolist(), np.diff(edges).tolist(), strict=True)):
-                    if size and key not in seen:
-                        seen.add(key)
-                        new[i] = True
-                sizes = np.diff(edges)
-                elements, keys, sizes = elements[np.repeat(new, sizes)], keys[new], sizes[new]
-                edges = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
-                parts = [signatures(elements, edges, keys, up) for up in (False, True)]
+        costs = np.zeros(1 << 20, np.int32)
+
+        def new_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            elements, edges = shingle_sets(data, offsets)
+            keys, sizes = _set_keys(elements, edges), np.diff(edges)
+            new = np.zeros(len(keys), bool)
+            for i, (key, size) in enumerate(zip(keys.tolist(), sizes.tolist(), strict=True)):
+                if size and key not in seen:
+                    seen.add(key)
+                    new[i] = True
+            elements, keys, sizes = elements[np.repeat(new, sizes)], keys[new], sizes[new]
+            return elements, np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes))), keys
+
+        slices = (batch["text"].slice(i, SLICE) for batch in batches for i in range(0, len(batch), SLICE))
+        for texts in slices:
+            sets = [new_sets(data, offsets) for _, data, offsets in blocks(texts)]
+            for each in sets:
+                signatures(*each, False, costs, count_only=True)
+            for each in sets:
+                parts = [signatures(*each, up, costs) for up in (False, True)]
                 sign, owner = (np.concatenate(x) for x in zip(*parts, strict=True))
                 bucket = (sign % np.uint64(buckets)).astype(np.int32)
                 order = np.argsort(bucket, kind="stable")
@@ -180,17 +198,19 @@ def candidate_groups(documents: DataFrame) -> DataFrame:
         seen, groups = set(), []
         for a, b in zip(edges[several].tolist(), edges[several + 1].tolist(), strict=True):
             own = owner[a:b]
-            if not (own & np.uint64(1)).any():
+            asks = (own & np.uint64(1)).astype(bool)
+            if not asks.any():
                 continue
-            members = np.unique(own >> np.uint64(1))
-            if len(members) > 1 and (name := members.tobytes()) not in seen:
+            askers = np.unique(own[asks] >> np.uint64(1))
+            others = np.setdiff1d(own[~asks] >> np.uint64(1), askers)
+            if len(askers) + len(others) > 1 and (name := (askers.tobytes(), others.tobytes())) not in seen:
                 seen.add(name)
-                groups.append(members.astype(np.int64))
+                groups.append((askers.astype(np.int64), others.astype(np.int64)))
         for i in range(0, len(groups), 10_000):
-            yield pa.RecordBatch.from_arrays([pa.array(groups[i : i + 10_000], pa.list_(pa.int64()))], ["members"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.list_(pa.int64())) for c in zip(*groups[i : i + 10_000], strict=True)], ["askers", "others"])
 
     signed = documents.select("text").mapInArrow(sign, "bucket int, signs binary, owners binary")
-    return signed.repartition(buckets, "bucket").mapInArrow(group, "members array<bigint>")
+    return signed.repartition(buckets, "bucket").mapInArrow(group, "askers array<bigint>, others array<bigint>")
 
 
 def similar_pairs(pairs: DataFrame, facts: DataFrame, documents: DataFrame) -> DataFrame:
@@ -266,19 +286,22 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     groups = saved(candidate_groups(documents), "set-groups")
     pair = lambda a, b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
 
-    # first, everyone in a group is compared with one of them; mostly that connects the group
-    hub = F.element_at("members", 1)
-    star = groups.select(F.explode(F.transform(F.slice("members", 2, F.size("members") - 1), lambda x: pair(hub, x))).alias("p")).select("p.*").distinct()
+    # first, everyone in a group is compared with a few of them; mostly that connects the group
+    hubs = F.array_distinct(F.transform(F.array(*[F.lit(i / HUBS) for i in range(HUBS)]), lambda x: F.get("askers", F.floor(x * F.size("askers")).cast("int"))))
+    spokes = F.transform(hubs, lambda hub: F.transform(F.filter(F.concat("askers", "others"), lambda x: x != hub), lambda x: pair(hub, x)))
+    star = groups.select(F.explode(F.flatten(spokes)).alias("p")).select("p.*").distinct()
     links = saved(similar_pairs(star, nodes, documents), "set-links")
     parts = saved(link_components(links, "a", "b"), "set-parts")
 
-    # then all pairs of a group that are not connected yet
-    members = groups.filter(F.size("members") > 2).select(F.xxhash64("members").alias("g"), F.explode("members").alias("m"))
-    placed = members.distinct().join(parts, F.col("m") == F.col("node"), "left").select("g", "m", F.coalesce("component", "m").alias("c"))
+    # then askers and all others of a group that are not connected yet
+    marked = lambda keys, asks: F.transform(keys, lambda x: F.struct(x.alias("m"), F.lit(asks).alias("asks")))
+    several = groups.filter(F.size("askers") + F.size("others") > 2)
+    members = several.select(F.xxhash64("askers", "others").alias("g"), F.inline(F.concat(marked("askers", True), marked("others", False))))
+    placed = members.distinct().join(parts, F.col("m") == F.col("node"), "left").select("g", "m", "asks", F.coalesce("component", "m").alias("c"))
     split = placed.groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low < high").select("g")
     placed = saved(placed.join(split, "g"), "set-rests")
-    other = placed.select("g", F.col("m").alias("m2"), F.col("c").alias("c2"))
-    rest = placed.join(other, "g").filter("c < c2").select(pair(F.col("m"), F.col("m2")).alias("p")).select("p.*").distinct()
+    other = placed.select("g", F.col("m").alias("m2"), F.col("asks").alias("asks2"), F.col("c").alias("c2"))
+    rest = placed.filter("asks").join(other, "g").filter("c < c2 or c > c2 and not asks2").select(pair(F.col("m"), F.col("m2")).alias("p")).select("p.*").distinct()
     more = saved(similar_pairs(rest.join(star, ["a", "b"], "left_anti"), nodes, documents), "set-links")
     parts = link_components(links.unionByName(more), "a", "b")
 
