@@ -18,10 +18,14 @@ import pyarrow.compute as pc
 from pagewise.llm.text import Spans, blocks, words
 
 #: Words whose ids a worker keeps before it starts afresh; bounds its memory.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_200_000
 #: White space that the tokenizer knows besides the ASCII kinds that separate words here.
 OTHER_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
+#: Byte-level vocabularies write each byte as a letter: visible ones as themselves, the others as those from code point 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
 
 def tokenizer_file(path: str | None = None) -> str:
     """The text of a tokenizer file: ``path``, or the byte-level one in the folder ``TOKENIZER_DIR`` names.
@@ -41,6 +45,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self._forget()
 
     def _forget(self) -> None:
@@ -49,20 +54,29 @@ class Encoder:
         self.places = np.zeros(1 << 16, np.int64)
 
     def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        for i in range(0, len(pieces), 5000):
-            part = pieces[i : i + 5000]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            known = len(self.slots)
-            start = int(self.places[known])
-            end = start + len(found.ids)
-            while end > len(self.ids):
-                self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-            self.ids[start:end] = found.ids
-            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
-            while known + len(part) >= len(self.places):
-                self.places = np.concatenate((self.places, np.zeros_like(self.places)))
-            self.places[known + 1 : known + len(part) + 1] = start + np.cumsum(sizes)
-            self.slots.update(zip(hashes[i : i + 5000], range(known, known + len(part)), strict=True))
+        # a space and letters are one unit to the model; other pieces may have to be split first
+        plain = [p[0] == " " and p[1:].isalpha() for p in pieces]
+        known = len(self.slots)
+        odd = [p for p, simple in zip(pieces, plain, strict=True) if not simple]
+        split = self.tokenizer.encode(odd, is_pretokenized=True, add_special_tokens=False) if odd else None
+        ends = np.cumsum(np.bincount(np.array(split.word_ids, np.int64), minlength=len(odd))).tolist() if odd else []
+        rest, ids, sizes, at, taken = split.ids if odd else [], [], [], 0, 0
+        for piece, simple in zip(pieces, plain, strict=True):
+            if simple:
+                new = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS))]
+            else:
+                new = rest[at : ends[taken]]
+                at, taken = ends[taken], taken + 1
+            ids += new
+            sizes.append(len(new))
+        start = int(self.places[known])
+        while start + len(ids) > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
+        while known + len(pieces) >= len(self.places):
+            self.places = np.concatenate((self.places, np.zeros_like(self.places)))
+        self.ids[start : start + len(ids)] = ids
+        self.places[known + 1 : known + len(pieces) + 1] = start + np.cumsum(sizes)
+        self.slots.update(zip(hashes, range(known, known + len(pieces)), strict=True))
 
     def encode(self, texts: pa.Array):
         """Yield the ids of each text (null: none) as a uint32 array, in order."""
@@ -79,7 +93,8 @@ class Encoder:
             keys = distinct.tolist()
             new = [i for i, h in enumerate(keys) if h not in self.slots]
             raw = data.tobytes()
-            self._learn([keys[i] for i in new], [raw[starts[sample[i]] : ends[sample[i]]].decode() for i in new])
+            if new:
+                self._learn([keys[i] for i in new], [raw[starts[sample[i]] : ends[sample[i]]].decode() for i in new])
             places = self.places
             slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[inverse]
             sizes = places[slots + 1] - places[slots]
