@@ -109,9 +109,15 @@ def error_report(responses: DataFrame) -> DataFrame:
     parsed = with_parsed_body(failed)
     keys = F.when(F.col("is_object"), F.json_object_keys("body")).otherwise(F.array().cast("array<string>"))
     values = F.try_variant_get(F.col("body_json"), "$", "map<string,variant>")
+
+    def free_name(name: str) -> Column:
+        """``name`` behind one "body_" more than any key of the body has."""
+        taken = F.transform(F.filter(keys, lambda k: k.rlike(f"^(body_)*{name}$")), lambda k: F.length(F.regexp_replace(k, f"{name}$", "")) / 5)
+        return F.concat(F.repeat(F.lit("body_"), (F.array_max(taken) + 1).cast("int")), F.lit(name))
+
     renamed = F.transform(
         keys,
-        lambda k: F.when(k == "status", F.lit("body_status")).when(k == "headers", F.lit("body_headers")).otherwise(k),
+        lambda k: F.when(k == "status", free_name("status")).when(k == "headers", free_name("headers")).otherwise(k),
     )
     body_map = F.map_from_arrays(renamed, F.transform(keys, lambda k: F.element_at(values, k)))
     status_obj = F.to_variant_object(

@@ -101,7 +101,7 @@ def write_merged(df: DataFrame, key: str, out: str) -> None:
 def students_per_institution_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Current and active students per institution and grade."""
     r = student_roster_upsert(spark, folder)
-    active = F.lower(F.trim(F.col("status"))) == "active"
+    active = F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")) == "active"
     return r.groupBy("institution_id", "grade").agg(
         F.count("*").alias("n_students"), F.count_if(active).alias("active_students")
     )
@@ -111,7 +111,7 @@ def goal_completion_by_institution(spark: SparkSession, folder: str) -> DataFram
     """Share of current goals completed per institution of the goal's student."""
     g = goal_state_upsert(spark, folder).select("student_id", "status")
     r = student_roster_upsert(spark, folder).select("student_id", "institution_id")
-    done = F.lower(F.trim(F.col("status"))) == "completed"
+    done = F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")) == "completed"
     return (
         g.join(r, "student_id", "left")
         .groupBy("institution_id")
@@ -217,7 +217,7 @@ def student_status_history(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import Window
 
     s = I.landed_students(spark, folder).filter(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
-    status = F.lower(F.trim(F.col("status")))
+    status = F.lower(F.regexp_replace("status", r"^\s+|\s+$", ""))
     versions = s.groupBy("id", "updated_at").agg(
         F.max(F.struct(status.isNotNull().alias("has"), status.alias("st"))).alias("m")
     ).select("id", "updated_at", F.col("m.st").alias("status"))
@@ -247,7 +247,8 @@ def goal_score_progress(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select(
         F.col("id").alias("goal_id"), "fetches",
         first.alias("first_score"), last.alias("last_score"),
-        (last - first).cast("decimal(38,9)").alias("delta"),
+        # subtracting 38-digit decimals would drop the ninth fraction digit
+        F.coalesce(last.try_cast("decimal(37,9)") - first.try_cast("decimal(37,9)"), (last - first).cast("decimal(38,9)")).alias("delta"),
     )
 
 

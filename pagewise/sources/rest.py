@@ -296,7 +296,7 @@ class PagedRestReader(DataSourceReader):
                 reply = client.fetch(page_url(o.url, o.page_size, page))
                 total = total_pages(reply, page)
                 if partition.open_end:
-                    last = max(last, total)
+                    last = total  # it may grow or shrink while reading
                 elif total < partition.last:
                     raise ReadError(f"page {page}: totalPages shrank to {total} during a parallel read")
                 yield _row(o.request_id, page, reply)
