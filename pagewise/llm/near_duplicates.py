@@ -109,9 +109,11 @@ def signatures(elements: np.ndarray, edges: np.ndarray, keys: np.ndarray, up: bo
         return whole, whole
     asks = np.zeros(base[-1], bool)
     if not up:
-        order = np.lexsort((-count, costs[slot], holder))
+        # with one element deleted, little would be left of a small set's other segments
+        order = np.lexsort((-count, np.where(small[holder], 0, costs[slot]), holder))
         differences = most_differences(sizes)
-        needed = np.where(small, differences // 2 + 1, differences + 1)
+        # a set too small to differ at all is alike only to its equals, which share its key
+        needed = np.where(differences == 0, 0, np.where(small, differences // 2 + 1, differences + 1))
         asks[order] = np.arange(base[-1]) - base[holder] < needed[holder]
     marked = keys[holder] * np.uint64(2) + asks
     found, owners = [whole], [marked]
