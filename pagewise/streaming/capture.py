@@ -1,63 +1,59 @@
 """Streaming jobs over the response capture.
 
-The capture (``page_responses``) is read as a file stream. Rows are stored
-in ``logged_at`` order and a row may be logged up to a few days after the
-response arrived, so every job keeps a watermark on ``received_at`` with a
-four-day lateness allowance: no row of the capture is late enough to drop,
-yet state for old responses and windows is released.
-
-Capture copies share a ``response_id`` and are identical, so each job drops
-repeats with ``dropDuplicatesWithinWatermark``, whose state lives in the
-query's checkpoint: a restart neither loses nor repeats a response.
-
-Window and run totals are written by ``foreachBatch`` as one folder per
-micro-batch id, overwritten when a batch is replayed after a failure, so the
-writes are idempotent. Window counts are additive and are summed when read;
-run progress is an upsert log in which the latest batch of a run wins.
+The capture (``page_responses``) is read as a file stream; its files may arrive in any
+order, and rows may be logged long after their response arrived. No job therefore
+depends on event time to finish or to drop anything.
+
+Capture copies share a ``response_id`` and are identical. Every job keeps a ledger of
+the responses it has taken, one folder per micro-batch beside its checkpoint, and
+skips those that an earlier batch took. A batch replayed after a failure looks only
+at earlier batches and overwrites its own folders, so a restart neither
+loses nor repeats a response.
+
+Window and run totals are partial per-batch results that add up when read.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pagewise.functions import status as S
 from pagewise.operators import responses as P
 from pagewise.plans import quality as Q
 from pagewise.sources import capture as C
 
-LATENESS = "4 days"
-LATENESS_MS = 4 * 24 * 3600 * 1000
 ERROR_WINDOW = "10 minutes"
 ALERT_WINDOW = "30 minutes"
 ALERT_SLIDE = "10 minutes"
 ALERT_THRESHOLD = 3
 
 
-def capture_stream(
-    spark: SparkSession, source: str, schema: T.StructType, name_glob: str | None = None, files_per_trigger: int = 1
-) -> DataFrame:
-    """Parquet files of the folder ``source`` as a stream, ``files_per_trigger`` files per micro-batch.
-
-    ``name_glob`` keeps only files whose name matches, for a capture stored
-    as one file beside other tables.
-    """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    return reader.parquet(source)
+def capture_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int = 1000) -> DataFrame:
+    """Parquet files of ``source`` (a folder, or a pattern) as a stream, ``files_per_trigger`` files per micro-batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-def _deduplicated(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("received_at", LATENESS).dropDuplicatesWithinWatermark(["response_id"])
+def _new_responses(batch: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """Rows of responses that no earlier micro-batch took, one for each; enters them in the ledger."""
+    ledger = f"{checkpoint.rstrip('/')}/responses"
+    new = batch.dropDuplicates(["response_id"])
+    if batch_id > 0:
+        # copies arrived at the same time, so only that span of the ledger is read; a day more covers clock changes
+        day = F.expr("interval 1 day")
+        span = batch.agg((F.min("received_at") - day).alias("low"), (F.max("received_at") + day).alias("high")).first()
+        known = batch.sparkSession.read.parquet(ledger).filter(F.col("batch_id") < batch_id)
+        known = known.filter(F.col("received_at").isNull() | F.col("received_at").between(F.lit(span["low"]), F.lit(span["high"])))
+        taken = known.select(F.col("response_id").alias("taken"))
+        new = new.join(taken, F.col("response_id").eqNullSafe(F.col("taken")), "left_anti")
+    new.select("response_id", "received_at").write.mode("overwrite").parquet(_batch_folder(ledger, batch_id))
+    return new
 
 
 def _batch_folder(out: str, batch_id: int) -> str:
@@ -73,19 +69,18 @@ def _start(df: DataFrame, name: str, checkpoint: str, available_now: bool) -> An
 
 
 def land_records(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each unnested record of the stream to the Parquet table ``out`` exactly once.
+    """Land each unnested record of the stream in the Parquet table ``out`` exactly once."""
 
-    Repeated capture rows are dropped before unnesting, and the file sink
-    commits each micro-batch together with the checkpoint.
-    """
-    facts = Q.unnest_texts(Q.ok_parsed(_deduplicated(stream)))
-    rows = Q.explode_texts(facts)
-    return _start(rows, "land_records", checkpoint, available_now).format("parquet").option("path", out).outputMode("append").start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        facts = Q.unnest_texts(Q.ok_parsed(_new_responses(batch, batch_id, checkpoint)))
+        Q.explode_texts(facts).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+
+    return _start(stream, "land_records", checkpoint, available_now).foreachBatch(write).start()
 
 
 def read_landed_records(spark: SparkSession, out: str) -> DataFrame:
-    """The records landed by :func:`land_records` (only committed files are read)."""
-    return spark.read.parquet(out)
+    """The records landed by :func:`land_records`."""
+    return spark.read.parquet(out).drop("batch_id")
 
 
 # ---------------------------------------------------------------- window counts
@@ -93,15 +88,16 @@ def read_landed_records(spark: SparkSession, out: str) -> DataFrame:
 
 def error_rate_windows(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Responses and errors per endpoint and ten-minute window, as additive per-batch counts in ``out``."""
-    dedup = _deduplicated(stream.select("response_id", "endpoint_id", "received_at", "status_code"))
+    facts = stream.select("response_id", "endpoint_id", "received_at", "status_code")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("received_at", ERROR_WINDOW).start.alias("window_start"), "endpoint_id").agg(
+        new = _new_responses(batch, batch_id, checkpoint)
+        counts = new.groupBy(F.window("received_at", ERROR_WINDOW).start.alias("window_start"), "endpoint_id").agg(
             F.count("*").alias("responses"), F.count_if(F.col("status_code") >= 400).alias("errors")
         )
         counts.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
 
-    return _start(dedup, "error_rate_windows", checkpoint, available_now).foreachBatch(write).start()
+    return _start(facts, "error_rate_windows", checkpoint, available_now).foreachBatch(write).start()
 
 
 def read_error_rate_windows(spark: SparkSession, out: str) -> DataFrame:
@@ -116,16 +112,17 @@ def token_error_alerts(stream: DataFrame, out: str, checkpoint: str, available_n
     """Token-expired responses per endpoint and sliding 30-minute window, as per-batch counts in ``out``."""
     parsed = P.with_parsed_body(stream)
     expired = parsed.filter(S.is_token_error(F.col("status_code"), F.col("is_object"), F.col("body_json")))
-    dedup = _deduplicated(expired.select("response_id", "endpoint_id", "received_at"))
+    facts = expired.select("response_id", "endpoint_id", "received_at")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         w = F.window("received_at", ALERT_WINDOW, ALERT_SLIDE)
-        counts = batch.groupBy(w.start.alias("window_start"), w.end.alias("window_end"), "endpoint_id").agg(
+        new = _new_responses(batch, batch_id, checkpoint)
+        counts = new.groupBy(w.start.alias("window_start"), w.end.alias("window_end"), "endpoint_id").agg(
             F.count("*").alias("token_errors")
         )
         counts.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
 
-    return _start(dedup, "token_error_alerts", checkpoint, available_now).foreachBatch(write).start()
+    return _start(facts, "token_error_alerts", checkpoint, available_now).foreachBatch(write).start()
 
 
 def read_token_error_alerts(spark: SparkSession, out: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
@@ -139,85 +136,41 @@ def read_token_error_alerts(spark: SparkSession, out: str, threshold: int = ALER
 
 # ---------------------------------------------------------------- run progress
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("responses", T.LongType()),
-    T.StructField("ok_pages", T.IntegerType()),
-    T.StructField("last_ok_page", T.IntegerType()),
-    T.StructField("failed", T.BooleanType()),
-    T.StructField("last_received_at", T.TimestampType()),
-])
-
-PROGRESS_STATE = T.StructType([
-    T.StructField("seen", T.ArrayType(T.LongType())),
-    T.StructField("ok_pages", T.ArrayType(T.IntegerType())),
-    T.StructField("failed", T.BooleanType()),
-    T.StructField("last_received_at", T.TimestampType()),
-])
-
-
-def _progress(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a run's new responses into its state: seen ids, ok pages, failure, last receipt."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        seen_l, pages_l, failed, last = state.get
-        seen, pages = set(seen_l), set(pages_l)
-    else:
-        seen, pages, failed, last = set(), set(), False, None
-    for pdf in batches:
-        new = pdf[~pdf["response_id"].isin(seen)].drop_duplicates("response_id")
-        seen.update(int(x) for x in new["response_id"])
-        ok = new[new["ok"] & new["page"].notna()]
-        pages.update(int(x) for x in ok["page"])
-        failed = bool(failed or new["fatal"].any())
-        if len(new):
-            top = new["received_at"].max()
-            last = top if last is None or top > last else last
-    state.update((sorted(seen), sorted(pages), failed, last))
-    state.setTimeoutTimestamp(int(pd.Timestamp(last).timestamp() * 1000) + LATENESS_MS)
-    yield pd.DataFrame({
-        "run_id": [key[0]],
-        "responses": [len(seen)],
-        "ok_pages": [len(pages)],
-        "last_ok_page": [max(pages) if pages else None],
-        "failed": [failed],
-        "last_received_at": [last],
-    }).astype({"last_ok_page": "Int32"})
-
 
 def run_progress(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Live per-run progress kept in state per run_id, written to ``out`` as an upsert log.
-
-    Only the compact facts of each response reach Python: id, page, whether
-    it is ok and whether it is fatal. A run's state is released four days of
-    event time after its last response.
-    """
+    """What each micro-batch adds to the progress of its runs, by run and page, in ``out``."""
     parsed = P.with_parsed_body(stream)
     facts = parsed.select(
         "run_id", "response_id", "page", "received_at",
         S.is_ok(F.col("status_code")).alias("ok"),
         (P.outcome_col() == F.lit(S.FATAL)).alias("fatal"),
-    ).withWatermark("received_at", LATENESS)
-    progress = facts.groupBy("run_id").applyInPandasWithState(
-        _progress, PROGRESS_SCHEMA, PROGRESS_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        parts = _new_responses(batch, batch_id, checkpoint).groupBy("run_id", "page").agg(
+            F.count("*").alias("responses"),
+            F.coalesce(F.bool_or("ok"), F.lit(False)).alias("ok"),
+            F.coalesce(F.bool_or("fatal"), F.lit(False)).alias("fatal"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        parts.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
 
-    return _start(progress, "run_progress", checkpoint, available_now).outputMode("update").foreachBatch(write).start()
+    return _start(facts, "run_progress", checkpoint, available_now).foreachBatch(write).start()
 
 
 def read_run_progress(spark: SparkSession, out: str) -> DataFrame:
-    """Current progress of every run: its row from the latest batch that touched it.
-
-    ``batch_id`` comes from the folder names of the log.
-    """
-    log = spark.read.parquet(out)
-    latest = log.groupBy("run_id").agg(F.max_by(F.struct(*[c for c in PROGRESS_SCHEMA.fieldNames() if c != "run_id"]), "batch_id").alias("s"))
-    return latest.select("run_id", "s.*")
+    """Current progress of every run: its responses, ok pages, failure and last receipt over all batches."""
+    ok_page = F.when(F.col("ok"), F.col("page"))
+    pages = spark.read.parquet(out).groupBy("run_id", "page").agg(
+        F.sum("responses").alias("responses"), F.bool_or("ok").alias("ok"), F.bool_or("fatal").alias("fatal"), F.max("last_received_at").alias("last_received_at")
+    )
+    return pages.groupBy("run_id").agg(
+        F.sum("responses").cast("long").alias("responses"),
+        F.count(ok_page).cast("int").alias("ok_pages"),
+        F.max(ok_page).cast("int").alias("last_ok_page"),
+        F.bool_or("fatal").alias("failed"),
+        F.max("last_received_at").alias("last_received_at"),
+    )
 
 
 # ---------------------------------------------------------------- whole-capture runs
@@ -240,7 +193,8 @@ def run_over_capture(spark: SparkSession, folder: str, name: str, job: Job, read
     """Stream the whole capture of ``folder`` through ``job`` until it is drained, then read the result."""
     schema = C.read(spark, folder, "page_responses").schema
     out, checkpoint = stream_folders(spark, name)
-    stream = capture_stream(spark, folder, schema, name_glob="page_responses.parquet")
+    # as a pattern, the path may name one file as well as a folder of many
+    stream = capture_stream(spark, f"{folder.rstrip('/')}/page_responses.parque[t]", schema)
     query = job(stream, out, checkpoint, True)
     query.awaitTermination()
     if query.exception() is not None:

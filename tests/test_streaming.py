@@ -34,17 +34,30 @@ def test_landing_survives_restart_and_equals_batch(spark, tmp_path):
     schema = spark.read.parquet(str(_odd_capture())).schema
 
     _write_chunks(table, src, 0, 2, 4)
-    q = stream.land_records(stream.capture_stream(spark, str(src), schema), out, ckpt, True)
+    q = stream.land_records(stream.capture_stream(spark, str(src), schema, files_per_trigger=1), out, ckpt, True)
     q.awaitTermination()
     first = stream.read_landed_records(spark, out).count()
 
     # the capture grows, and one earlier file is delivered again under a new name
     _write_chunks(table, src, 2, 4, 4)
     pq.write_table(table.slice(0, table.num_rows // 4), src / "part-900-again.parquet")
-    q = stream.land_records(stream.capture_stream(spark, str(src), schema), out, ckpt, True)
+    q = stream.land_records(stream.capture_stream(spark, str(src), schema, files_per_trigger=1), out, ckpt, True)
     q.awaitTermination()
 
     got = _rows(stream.read_landed_records(spark, out))
     want = _rows(quality.envelope_unnest(spark, str(_odd_capture().parent)))
     assert 0 < first < sum(want.values())
     assert got == want
+
+
+def test_files_in_any_order_equal_one_file(spark, tmp_path, monkeypatch):
+    table = pq.read_table(_odd_capture())
+    src = tmp_path / "page_responses.parquet"
+    src.mkdir()
+    for i in range(3):  # every file spans the whole time of the capture, the latest rows first
+        pq.write_table(table.take(list(range(table.num_rows - 1 - i, -1, -3))), src / f"part-{i}.parquet")
+    one_file_a_batch = stream.capture_stream
+    monkeypatch.setattr(stream, "capture_stream", lambda *args: one_file_a_batch(*args, files_per_trigger=1))
+    for job in (stream.response_stream_ingest, stream.error_rate_stream_windows, stream.token_error_stream_alerts, stream.run_progress_stream):
+        whole, parts = (Counter(map(tuple, job(spark, str(folder)).collect())) for folder in (_odd_capture().parent, tmp_path))
+        assert parts == whole, job.__name__
