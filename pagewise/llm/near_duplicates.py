@@ -7,8 +7,8 @@ that leaves at least one segment in which both sets agree. So every set is cut i
 common signature are compared. Small sets would have nearly empty segments; they get half
 as many, and signatures for each segment with any one element deleted, so that one difference in
 a segment is forgiven. There are a few more segments than the bound needs, so the larger set of
-a pair may leave some out: it asks with those whose signatures its task has seen least
-often, the fullest first. Signatures of passages that many documents share cost nothing then.
+a pair may leave some out: it asks with those whose signatures are rarest among all
+documents, the fullest first. Signatures of passages that many documents share cost nothing then.
 """
 
 from __future__ import annotations
@@ -30,10 +30,8 @@ SIMILARITY = 80
 #: Sets of fewer elements than this use one-deletion signatures.
 SMALL = 64
 SKETCH_WORDS = 8
-#: Sets of a group that all others of it are compared with first.
-HUBS = 2
-#: Documents whose signatures are counted before they choose.
-SLICE = 4000
+#: Counters of signatures: blocks that tasks add up apart, and counters in each.
+COUNTERS = (256, 4096)
 SEED = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -77,7 +75,7 @@ def _set_keys(elements: np.ndarray, edges: np.ndarray) -> np.ndarray:
 def signatures(elements: np.ndarray, edges: np.ndarray, keys: np.ndarray, up: bool, costs: np.ndarray, count_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of many sets, each with twice the key of its set, plus one if the set asks with it.
 
-    ``costs`` has how often signatures were seen, by their last bits; ``count_only`` adds to it
+    ``costs`` has how often signatures occur, by their remainder; ``count_only`` adds to it
     instead. Any choice of segments finds all similar sets, only the work differs. Bands hold the sizes from a power of two to the next. With ``up``, the sets stand in the
     band above their own, as the smaller partners of sets there, and never ask.
     """
@@ -150,13 +148,44 @@ def set_facts(documents: DataFrame) -> DataFrame:
     return documents.select("id", facts(F.col("text")).alias("f")).select("id", "f.*")
 
 
+def signature_counts(documents: DataFrame) -> np.ndarray:
+    """How often signatures occur among all documents (``text``), by their remainder: four megabytes, whatever the input."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(COUNTERS[0] * COUNTERS[1], np.int64)
+        for batch in batches:
+            for _, data, offsets in blocks(batch["text"]):
+                elements, edges = shingle_sets(data, offsets)
+                filled = np.diff(edges) > 0
+                signatures(elements, np.append(edges[:-1][filled], edges[-1]), edges[1:][filled], False, seen, count_only=True)
+        yield from counters(dict(enumerate(seen.reshape(COUNTERS))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, part in zip(batch["block"].to_pylist(), batch["seen"], strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(part.as_buffer(), np.int64)
+        yield from counters(sums)
+
+    def counters(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        used = {b: x.tobytes() for b, x in parts.items() if x.any()}
+        yield pa.RecordBatch.from_arrays([pa.array(used.keys(), pa.int32()), pa.array(used.values(), pa.binary())], ["block", "seen"])
+
+    schema = "block int, seen binary"
+    found = documents.select("text").mapInArrow(count, schema).repartition(partitions(documents.sparkSession), "block").mapInArrow(add, schema)
+    total = np.zeros(COUNTERS, np.float32)
+    for row in found.collect():  # one row for each block
+        total[row["block"]] = np.frombuffer(row["seen"], np.int64)
+    return total.ravel()
+
+
 def candidate_groups(documents: DataFrame) -> DataFrame:
     """``askers`` and ``others``: keys of sets with a common signature, by whether they ask with it; equal groups once for each task."""
     buckets = partitions(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(signature_counts(documents))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task sign once
-        costs = np.zeros(1 << 20, np.int32)
 
         def new_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             elements, edges = shingle_sets(data, offsets)
@@ -169,13 +198,10 @@ def candidate_groups(documents: DataFrame) -> DataFrame:
             elements, keys, sizes = elements[np.repeat(new, sizes)], keys[new], sizes[new]
             return elements, np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes))), keys
 
-        slices = (batch["text"].slice(i, SLICE) for batch in batches for i in range(0, len(batch), SLICE))
-        for texts in slices:
-            sets = [new_sets(data, offsets) for _, data, offsets in blocks(texts)]
-            for each in sets:
-                signatures(*each, False, costs, count_only=True)
-            for each in sets:
-                parts = [signatures(*each, up, costs) for up in (False, True)]
+        for batch in batches:
+            for _, data, offsets in blocks(batch["text"]):
+                each = new_sets(data, offsets)
+                parts = [signatures(*each, up, shared.value) for up in (False, True)]
                 sign, owner = (np.concatenate(x) for x in zip(*parts, strict=True))
                 bucket = (sign % np.uint64(buckets)).astype(np.int32)
                 order = np.argsort(bucket, kind="stable")
@@ -289,7 +315,8 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     pair = lambda a, b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
 
     # first, everyone in a group is compared with a few of them; mostly that connects the group
-    hubs = F.array_distinct(F.transform(F.array(*[F.lit(i / HUBS) for i in range(HUBS)]), lambda x: F.get("askers", F.floor(x * F.size("askers")).cast("int"))))
+    # the least and the greatest key: groups of nearly the same sets then have the same hubs, and the same pairs
+    hubs = F.array_distinct(F.array(F.element_at("askers", 1), F.element_at("askers", -1)))
     spokes = F.transform(hubs, lambda hub: F.transform(F.filter(F.concat("askers", "others"), lambda x: x != hub), lambda x: pair(hub, x)))
     star = groups.select(F.explode(F.flatten(spokes)).alias("p")).select("p.*").distinct()
     links = saved(similar_pairs(star, nodes, documents), "set-links")
