@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -39,6 +39,8 @@ FRAME_NAMES = frozenset(
     "header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted recommended related replies reply respond search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of these, the names of articles that are not the page's own.
+OTHER_ARTICLES = frozenset("ad ads advert advertisement comment comments promo promoted recommended related replies reply sponsored".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 
 #: Classifier weights, in natural logarithms of odds for content.
@@ -61,8 +63,10 @@ class Element:
     silent: bool
     content: bool
     frame: bool
-    named_frame: bool
     named_content: bool
+    #: Numbers of the elements with a frame name that this one is or is in, and those of them around its article.
+    named_frames: tuple[int, ...] = ()
+    around_content: tuple[int, ...] = ()
 
 
 @dataclass(slots=True)
@@ -71,6 +75,7 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    named_frame: bool = False
 
 
 def _element(tag: str, attributes: str, parent: Element, number: int) -> Element:
@@ -83,8 +88,10 @@ def _element(tag: str, attributes: str, parent: Element, number: int) -> Element
             else:
                 names.update(_NAME.findall(value))
     content = tag in CONTENT_ELEMENTS
+    own_article = content and (tag == "main" or not names & OTHER_ARTICLES)
     if names & CONTENT_NAMES:
         names.discard("header")  # the header of a post holds its title
+    named_frame = bool(names & FRAME_NAMES) and tag not in ("html", "body") and not content
     # the header of an article holds its title, that of the page does not
     frame = tag in FRAME_ELEMENTS and not (tag == "header" and parent.content)
     return Element(
@@ -93,14 +100,31 @@ def _element(tag: str, attributes: str, parent: Element, number: int) -> Element
         parent.silent or hidden or tag in SILENT,
         parent.content or content,
         parent.frame or frame,
-        parent.named_frame or (bool(names & FRAME_NAMES) and tag not in ("html", "body") and not content),
         parent.named_content or bool(names & CONTENT_NAMES),
+        (*parent.named_frames, number) if named_frame else parent.named_frames,
+        parent.named_frames if own_article else parent.around_content,
     )
 
 
+def _mark_frames(blocks: list[Block]) -> None:
+    """Set ``named_frame`` of the blocks inside an element with a frame name.
+
+    An element around most of the text of articles lays out the page, whatever its name; comments
+    and links to other articles, which may be articles too, are not most of it.
+    """
+    total, held = 0, Counter()
+    for b in blocks:
+        e = b.parent
+        if e.content and not e.frame and e.named_frames == e.around_content:
+            total += len(b.text)
+            held.update(dict.fromkeys(e.around_content, len(b.text)))
+    for b in blocks:
+        b.named_frame = any(2 * held[f] <= total for f in b.parent.named_frames)
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, white space inside each made one space."""
-    root = Element("", 0, False, False, False, False, False)
+    root = Element("", 0, False, False, False, False)
     stack, blocks, block, links, at, count = [root], [], None, 0, 0, 0
 
     def text(part: str) -> None:
@@ -154,14 +178,16 @@ def blocks_of(page: str) -> list[Block]:
     text(page[at:])
     for b in blocks:
         b.text = _SPACE.sub(" ", "".join(b.parts)).strip()
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    _mark_frames(blocks)
+    return blocks
 
 
 def log_odds(block: Block) -> float:
     """How much more likely a block is content than boilerplate, by its place, links and length."""
     e, length = block.parent, len(block.text)
     score = BIAS + LENGTH * (math.log10(length + 1) - 1) + LINK_SHARE * min(1.0, block.linked / length)
-    score += INSIDE_CONTENT * e.content + INSIDE_FRAME * e.frame + FRAME_NAME * e.named_frame + CONTENT_NAME * e.named_content
+    score += INSIDE_CONTENT * e.content + INSIDE_FRAME * e.frame + FRAME_NAME * block.named_frame + CONTENT_NAME * e.named_content
     return score + SENTENCE * (block.text[-1] in ".!?…\"”»")
 
 

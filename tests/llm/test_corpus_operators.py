@@ -240,6 +240,20 @@ def test_main_text_of_a_page():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_article_in_a_layout_wrapper():
+    post = "<p>The first paragraph says what happened.</p><p>The second one tells why it did, at some length.</p>"
+    rest = '<div id="comments"><article class="comment"><p>Thank you for sharing this, I have waited for it for years and years, and so have all my friends.</p></article></div>'
+    others = '<div class="related"><article><p>Another story.</p></article></div><div class="sidebar"><p>Most read today.</p></div>'
+    expected = "The first paragraph says what happened. The second one tells why it did, at some length."
+    for page in (
+        f'<div class="content-sidebar-wrap"><main>{post}{rest}{others}</main></div>',
+        f'<div class="content-sidebar-wrap"><article>{post}</article>{rest}{others}</div>',
+        f'<main><div class="has-sidebar"><div id="share-page"><article>{post}</article></div>{rest}</div>{others}</main>',
+        f"<article>{post}</article>{rest}{others}",
+    ):
+        assert main_text.main_text(page) == expected
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert repetition.judge(none).count() == near_duplicates.near_duplicate_groups(none).count() == mixing.mix_sources(none).count() == 0
