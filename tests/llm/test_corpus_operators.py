@@ -124,6 +124,26 @@ def test_line_dedup_equals_all_pairs(spark):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_long_lines_may_differ_more(spark):
+    rng = random.Random(6)
+    base = ["".join(rng.choice("abcdefgh ") for _ in range(n)).strip() for n in (57, 60, 80, 118, 178, 185, 260)]
+    rows = []
+    for i in range(70):
+        line = list(base[i % len(base)])
+        most = len(line) // 20
+        # evenly spread changes leave the shortest unchanged runs
+        for j in range(rng.choice((0, most - 1, most, most, most + 1)) if i >= len(base) else 0):
+            line[min(len(line) - 1, (j + 1) * len(line) // (most + 1))] = rng.choice(("z", "", "é", "xy"))
+        rows.append((i, "".join(line)))
+    expected = {}
+    for i, x in rows:
+        most = lambda y, x=x: max(2, max(len(x), len(y)) // 20)
+        expected[i] = "" if any(abs(len(x) - len(y)) <= most(y) and edit_distance(x, y) <= most(y) for _, y in rows[:i]) else x
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == expected
+    assert len(base) < sum(x != "" for x in expected.values()) < len(rows) - 20
+
+
 def tokens(text, end):
     from tokenizers import Tokenizer
 
