@@ -115,10 +115,10 @@ def test_line_dedup_equals_all_pairs(spark):
         kept = []
         for line in (text or "").split("\n"):
             x = line.strip(" \t\r\x0b\x0c")
-            if len(x) < line_dedup.LEAST_CHARS or not any(abs(len(x) - len(y)) <= 2 and edit_distance(x, y) <= 2 for y in earlier):
+            near = [y for y in earlier if min(len(x), len(y)) >= line_dedup.LEAST_CHARS and abs(len(x) - len(y)) <= 2]
+            if not x or x not in earlier and not any(edit_distance(x, y) <= 2 for y in near):
                 kept.append(line)
-            if len(x) >= line_dedup.LEAST_CHARS:
-                earlier.add(x)
+            earlier.add(x)
         expected[doc] = None if text is None else "\n".join(kept)
     found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in found.collect()} == expected
@@ -144,6 +144,12 @@ def test_long_lines_may_differ_more(spark):
     assert len(base) < sum(x != "" for x in expected.values()) < len(rows) - 20
 
 
+def test_short_lines_repeat_exactly(spark):
+    rows = [(1, "Yes.\n\nNo.\n\n Yes.\nYes!"), (2, "No.\nNo.\nWell.\n")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: "Yes.\n\nNo.\n\nYes!", 2: "Well.\n"}
+
+
 def tokens(text, end):
     from tokenizers import Tokenizer
 
