@@ -91,10 +91,17 @@ def mix_sources(documents: DataFrame, source: str = "source", key: str = "doc_id
 
 
 def repeat_documents(documents: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The mix itself: every row of ``documents`` as often as the mix takes it, columns unchanged."""
-    mixed = mix_sources(documents, source, key, text).filter("taken > 0")
-    times = mixed.groupBy(F.col(key).alias("_id")).agg(F.max(F.expr("taken div size")).cast("int").alias("_times"))
-    joined = documents.join(times, F.col(key) == F.col("_id"))
+    """The mix itself: every row of ``documents`` as often as the mix takes it, columns unchanged.
+
+    Rows without ``key`` are told apart by a number that is saved with them.
+    """
+    unknown = saved(documents.filter(F.col(key).isNull()).withColumn("_row", F.monotonically_increasing_id()), "rows-without-key")
+    rows = documents.filter(F.col(key).isNotNull()).withColumn("_row", F.lit(None).cast("long")).unionByName(unknown)
+    # a struct is never null itself, and equal ones may hold nulls
+    rows = rows.withColumn("_key", F.struct(F.col(key).alias("key"), F.col("_row").alias("row")))
+    mixed = mix_sources(rows, source, "_key", text).filter("taken > 0")
+    times = mixed.groupBy(F.col("_key").alias("_id")).agg(F.max(F.expr("taken div size")).cast("int").alias("_times"))
+    joined = rows.join(times, F.col("_key") == F.col("_id"))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*documents.columns)
 
 

@@ -208,6 +208,15 @@ def test_mixing_meets_targets(frame, documents):
     assert all(abs(taken[s] - targets[s]) <= largest[s] for s in targets)
 
 
+def test_mix_keeps_rows_without_key(spark):
+    rows = [(None, "one two three", "a", 3), (1, "four five six", "a", 3), (None, "seven eight nine", "b", 3), (2, "ten eleven twelve", "b", 3)]
+    table = spark.createDataFrame(rows, DOCS)
+    taken = sum(r.taken for r in mixing.mix_sources(table).collect())
+    found = mixing.repeat_documents(table).collect()
+    assert any(r.doc_id is None for r in found)
+    assert sum(len(r.text.split()) for r in found) == taken
+
+
 def test_top_k_equals_brute_force(spark):
     rng = random.Random(2)
     rows = [(i, [float(rng.randint(-3, 3)) / 4 for _ in range(4)]) for i in range(300)] + [(300, None), (301, [1.0, None, 0.0, 0.0]), (400, [float("nan")] * 4)]
