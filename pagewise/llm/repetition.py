@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pagewise.llm.tables import clear_names, read
 from pagewise.llm.text import Spans, blocks, mix, windows, words
 
-#: Largest share of word characters allowed inside repeated windows of so many words.
-REPEATED_WINDOWS = {5: 0.25, 8: 0.25, 13: 0.25}
+#: Largest share of word characters allowed inside repeated windows of so many words. Long windows hardly repeat
+#: by chance, so their limits are lower, a little above the largest shares found in good texts (0.204 and 0.155).
+REPEATED_WINDOWS = {5: 0.25, 8: 0.22, 13: 0.18}
 #: Largest share of word characters allowed inside lines that repeat an earlier line.
 REPEATED_LINES = 0.30
 FEWEST_WORDS = 10

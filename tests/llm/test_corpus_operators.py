@@ -62,6 +62,19 @@ def test_repetition_counts(frame, documents):
         assert not (r.kept and r.base_failed)
 
 
+def test_long_repeated_windows_have_lower_limits(spark):
+    def text(words, times, letters):
+        """200 words, of which ``words`` in a row, ``letters`` long, come several times."""
+        again = " ".join(f"{i:0{letters}d}" for i in range(words))
+        rest = [f"w{i:04d}" for i in range(200 - words * times)]
+        return " ".join(x for i in range(times) for x in (again, *rest[i::times]))
+
+    # at most 38 of 200 words lie in repeats: too few for the rule on words, and for that on windows of five
+    rows = [(1, text(19, 2, 5)), (2, text(6, 6, 5)), (3, text(9, 4, 7)), (4, text(6, 6, 7))]
+    found = {r.doc_id: (r.base_failed, r.kept) for r in repetition.judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (False, False), 2: (False, True), 3: (False, False), 4: (False, True)}
+
+
 def test_near_duplicates_equal_all_pairs(frame, documents):
     sets = {}
     for doc, text, *_ in documents:
