@@ -40,6 +40,14 @@ def clear_names(df: DataFrame, names: list[str]) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.lower() in taken])
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def running_totals(df: DataFrame, order: list[str], totals: dict[str, Column]) -> DataFrame:
     """Add, for each entry of ``totals``, its sum over all rows that come earlier in ``order``.
 
