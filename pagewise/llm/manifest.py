@@ -132,7 +132,8 @@ def prove_rows(rows: DataFrame, group: str, key: str, digest: str, height: int =
     rows = clear_names(rows, ["subroot", "root", "path"])
     # other names could meet those used inside
     names = {c: f"c{i}" for i, c in enumerate(rows.columns)}
-    inner = rows.toDF(*names.values()).withColumn("leaf", F.col(names[digest]))
+    # saved, so that sorting does not calculate the digests of whole texts once more
+    inner = saved(rows.toDF(*names.values()).withColumn("leaf", F.col(names[digest])), "leaves")
     ranked = running_totals(inner, [names[group], names[key], "leaf"], {"position": F.lit(1)})
     groups = saved(ranked.groupBy(F.col(names[group]).alias("g")).agg(F.min("position").alias("tree"), F.count("*").alias("n")), "hashed-groups")
     placed = ranked.join(groups, F.col(names[group]).eqNullSafe(F.col("g"))).drop("g").withColumn("rank", F.col("position") - F.col("tree")).drop("position")
