@@ -92,15 +92,17 @@ def parameterized_endpoints(spark: SparkSession, folder: str, driving: str = "in
 
 
 def fill_template(template: Column, placeholder: str, value: Column) -> Column:
-    """Replace every ``placeholder`` in ``template`` by ``value``; a NULL value leaves it as written."""
-    return F.replace(template, F.lit(placeholder), F.coalesce(value, F.lit(placeholder)))
+    """Replace every ``placeholder`` in ``template`` by ``value``, percent-encoded; a NULL value leaves it as written."""
+    encoded = F.replace(F.url_encode(value), F.lit("+"), F.lit("%20"))
+    return F.replace(template, F.lit(placeholder), F.coalesce(encoded, F.lit(placeholder)))
 
 
 def build_requests(driving_rows: DataFrame, endpoints: DataFrame, driving: str = "institution_id") -> DataFrame:
     """One request per (endpoint, driving row): the endpoint's URL template filled from the row.
 
     The fan-out is an equi-join on the driving column's name, so each driving
-    row meets only the endpoints parameterized by that column.
+    row meets only the endpoints parameterized by that column. The result can be
+    passed to ``pagewise.sources.rest.fetch``.
     """
     rows = driving_rows.select(F.col(driving).alias("_value")).withColumn("parameterized_by", F.lit(driving))
     pairs = rows.join(endpoints, "parameterized_by")
@@ -110,17 +112,20 @@ def build_requests(driving_rows: DataFrame, endpoints: DataFrame, driving: str =
         "endpoint_id",
         F.col("_value").alias(driving),
         "http_method",
+        "header_json",
         "body",
         fill_template(F.col("url_template"), "{" + driving + "}", value).alias("url"),
         "config_error",
         "start_page",
         "page_size",
+        "concurrency",
     )
 
 
 def request_build(spark: SparkSession, folder: str) -> DataFrame:
     """One request per institution and enabled institution-parameterized endpoint."""
-    return build_requests(distinct_institutions(spark, folder), parameterized_endpoints(spark, folder))
+    requests = build_requests(distinct_institutions(spark, folder), parameterized_endpoints(spark, folder))
+    return requests.drop("header_json", "concurrency")
 
 
 def page_url(base: Column, limit: Column, page: Column) -> Column:

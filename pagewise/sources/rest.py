@@ -12,9 +12,11 @@ that a read keeps: ``request_id, page, status_code, reason, headers, body``.
   ``&`` (any ``#fragment`` is cut first). The start page is always fetched and
   kept; ``totalPages`` is re-read from every successful page.
 * Planning fetches the start page, reads ``totalPages`` and splits the
-  remaining pages into ranges, one per input partition. The last range keeps
-  reading while ``totalPages`` grows; a total that shrinks below a range
-  already planned fails the read, since the pages no longer line up.
+  remaining pages into ranges, one per input partition. A read page by page
+  ends at the first page whose own total is not above it. The last range ends
+  there, or reads on while the total grows. If the total shrinks so far that the read
+  would have ended in an earlier range, a plain scan fails; :func:`read_rest` and
+  :func:`fetch` keep exactly the pages up to that end instead.
 * Status rules per response: below 400 is kept; 500 whose JSON object body
   has the message "token error" (any case, untrimmed) logs in again and
   repeats the page; 500 with any other non-null message repeats the page;
@@ -36,11 +38,12 @@ from dataclasses import dataclass
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from pagewise.functions import json as J
 from pagewise.sources.transport import Reply, Transport, open_transport
 
 DEFAULT_PAGE = 1
@@ -58,6 +61,8 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("headers", HEADERS_TYPE),
     T.StructField("body", T.StringType()),
 ])
+#: The same with the page total each response reported.
+FETCH_SCHEMA = T.StructType([*RESPONSE_SCHEMA.fields, T.StructField("total_pages", T.IntegerType())])
 
 
 class ConfigError(ValueError):
@@ -89,6 +94,7 @@ class ReadOptions:
     num_partitions: int = DEFAULT_PARTITIONS
     transport: str = "http"
     request_log: str | None = None
+    with_totals: bool = False
 
 
 def _int_value(v: Any) -> int | None:
@@ -144,6 +150,7 @@ def read_options(options: dict[str, str]) -> ReadOptions:
         max_retries=int(o.get("max_retries", DEFAULT_RETRIES)), backoff_s=float(o.get("backoff_s", 1.0)),
         auth_prefix=o.get("auth_prefix", "Bearer "), num_partitions=int(o.get("num_partitions", DEFAULT_PARTITIONS)),
         transport=o.get("transport", "http"), request_log=o.get("request_log") or None,
+        with_totals=o.get("with_totals", "").lower() == "true",
     )
 
 
@@ -231,8 +238,18 @@ class Client:
                 time.sleep(self.opts.backoff_s * (2 ** (repeats - 1)))
 
 
-def _row(request_id: str, page: int | None, reply: Reply) -> tuple:
-    return (request_id, page, reply.status, reply.reason, [(k, v) for k, v in reply.headers], reply.body)
+def _row(request_id: str, page: int | None, reply: Reply, *total: int | None) -> tuple:
+    return (request_id, page, reply.status, reply.reason, [(k, v) for k, v in reply.headers], reply.body, *total)
+
+
+def pages_until_end(responses: DataFrame) -> DataFrame:
+    """``responses`` without the pages that a read page by page would not have asked for; drops ``total_pages``.
+
+    Such a read ends at the first page whose total is not above it, whatever later pages say.
+    """
+    ends = responses.filter(F.col("total_pages") <= F.col("page")).groupBy("request_id").agg(F.min("page").alias("_end"))
+    kept = responses.join(ends, "request_id", "left").filter(F.col("_end").isNull() | (F.col("page") <= F.col("_end")))
+    return kept.select([c for c in responses.columns if c != "total_pages"])
 
 
 # ---------------------------------------------------------------- data source
@@ -270,7 +287,7 @@ class PagedRestReader(DataSourceReader):
                 return [PageRange(None, None, token, False)]
             reply = client.fetch(page_url(o.url, o.page_size, o.start_page))
             total = total_pages(reply, o.start_page)
-            start = _row(o.request_id, o.start_page, reply)
+            start = self._response(o.start_page, reply, total)
             ranges = plan_ranges(o.start_page, total, o.num_partitions)
             if not ranges:
                 # only the start page: an empty range that carries the start reply
@@ -281,13 +298,16 @@ class PagedRestReader(DataSourceReader):
         finally:
             transport.close()
 
+    def _response(self, page: int | None, reply: Reply, total: int | None) -> tuple:
+        return _row(self.opts.request_id, page, reply, *([total] if self.opts.with_totals else []))
+
     def read(self, partition: PageRange) -> Iterator[tuple]:
         o = self.opts
         transport = open_transport(o.transport, o.request_log)
         try:
             client = Client(o, transport, partition.token)
             if partition.first is None:
-                yield _row(o.request_id, None, client.fetch(o.url))
+                yield self._response(None, client.fetch(o.url), None)
                 return
             if partition.start is not None:
                 yield partition.start
@@ -297,9 +317,9 @@ class PagedRestReader(DataSourceReader):
                 total = total_pages(reply, page)
                 if partition.open_end:
                     last = total  # it may grow or shrink while reading
-                elif total < partition.last:
-                    raise ReadError(f"page {page}: totalPages shrank to {total} during a parallel read")
-                yield _row(o.request_id, page, reply)
+                elif total <= page and not o.with_totals:
+                    raise ReadError(f"page {page}: totalPages shrank to {total} while later pages were read in parallel")
+                yield self._response(page, reply, total)
                 page += 1
         finally:
             transport.close()
@@ -313,7 +333,7 @@ class PagedRestDataSource(DataSource):
         return "paged_rest"
 
     def schema(self) -> T.StructType:
-        return RESPONSE_SCHEMA
+        return FETCH_SCHEMA if read_options(self.options).with_totals else RESPONSE_SCHEMA
 
     def reader(self, schema: T.StructType) -> PagedRestReader:
         return PagedRestReader(self.options)
@@ -348,15 +368,14 @@ def read_rest(
 ) -> DataFrame:
     """Typed records of one read: the scan, then unnesting, then a declared or inferred schema.
 
-    With a declared schema a record of the wrong JSON type fails the action.
-    Without one, the responses are checkpointed (so the API is read once) and
-    the schema is inferred from every record by ``spark.read.json``.
+    The responses are checkpointed, so the API is read once, and the pages are those that a read
+    page by page returns, even if the total changes meanwhile. With a declared schema a record of the wrong JSON
+    type fails the action; without one, the schema is inferred from every record by ``spark.read.json``.
     """
     from pagewise.operators import records as R
 
-    responses = scan(spark, url, http_method, token, auth_url, pagination, **extra)
-    if schema is None:
-        responses = responses.checkpoint(eager=True)
+    fetched = scan(spark, url, http_method, token, auth_url, pagination, with_totals=True, **extra)
+    responses = pages_until_end(fetched.checkpoint(eager=True))
     recs = R.unnest_records(responses)
     if schema is not None:
         return R.decode_records(recs, schema)
@@ -365,84 +384,125 @@ def read_rest(
 
 # ---------------------------------------------------------------- fan-out over a request table
 
-FETCH_SCHEMA = T.StructType([
-    T.StructField("request_id", T.StringType()),
-    T.StructField("page", T.IntegerType()),
-    T.StructField("status_code", T.IntegerType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("headers", HEADERS_TYPE),
-    T.StructField("body", T.StringType()),
-    T.StructField("total_pages", T.IntegerType()),
-])
+#: Columns of a request table that say how to send a request; all others are carried along.
+REQUEST_COLUMNS = ("request_id", "http_method", "url", "start_page", "page_size", "body", "header_json", "concurrency", "config_error")
+#: Replies are handed on after so many characters.
+REPLY_CHARS = 8 << 20
 
 
 def _fetcher(token: str, auth_url: str, opts: dict[str, Any], first: bool):
+    def replies(r: Any, transport: Transport, session: str | None) -> Iterator[tuple[tuple, str]]:
+        """Rows of one request, each with the session token then in use."""
+        paged = not pd.isna(r.start_page)
+        o = read_options({
+            **{k: str(v) for k, v in opts.items() if v is not None},
+            **{k: v for k, v in (("body", r.body), ("headerjson", r.header_json)) if v},
+            "url": r.url, "httpmethod": r.http_method, "token": token, "auth_url": auth_url, "request_id": r.request_id,
+            "pagination": json.dumps({"page": int(r.start_page), "limit": int(r.page_size)}) if paged else None,
+        })
+        client = Client(o, transport, session)
+        if not paged:
+            reply = client.fetch(o.url)
+            yield _row(o.request_id, None, reply, None), client.session_token
+            return
+        page = last = int(r.start_page) if first else int(r.page)
+        while page <= last:
+            reply = client.fetch(page_url(o.url, o.page_size, page))
+            total = total_pages(reply, page)
+            if not first and r.open_end:
+                last = total
+            yield _row(o.request_id, page, reply, total), client.session_token
+            page += 1
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = open_transport(opts.get("transport"), opts.get("request_log"))
         session: str | None = None
+        rows: list[tuple] = []
+        frame = lambda: pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames()).astype({"page": "Int32", "total_pages": "Int32"})
         try:
+            chars = 0
             for pdf in batches:
-                rows = []
                 for r in pdf.itertuples(index=False):
-                    paged = not pd.isna(r.start_page)
-                    o = read_options({
-                        "url": r.url, "httpmethod": r.http_method or "", "token": token, "auth_url": auth_url,
-                        "pagination": json.dumps({"page": int(r.start_page), "limit": int(r.page_size)}) if paged else None,
-                        "request_id": r.request_id, **{k: str(v) for k, v in opts.items() if v is not None},
-                    })
-                    client = Client(o, transport, session)
-                    if not paged:
-                        reply = client.fetch(o.url)
-                        rows.append((*_row(o.request_id, None, reply), None))
-                    else:
-                        page = int(r.start_page) if first else int(r.page)
-                        last = page if first else int(r.last_page)
-                        grows = not first and bool(r.open_end)
-                        while page <= last:
-                            reply = client.fetch(page_url(o.url, o.page_size, page))
-                            total = total_pages(reply, page)
-                            if grows and page == last and total > last:
-                                last = total
-                            rows.append((*_row(o.request_id, page, reply), total))
-                            page += 1
-                    session = client.session_token
-                yield pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames())
+                    for row, session in replies(r, transport, session):
+                        rows.append(row)
+                        chars += len(row[5])
+                        if chars > REPLY_CHARS:
+                            yield frame()
+                            rows, chars = [], 0
+            yield frame()
         finally:
             transport.close()
 
     return run
 
 
-def fetch(requests: DataFrame, token: str, auth_url: str, concurrency: int = DEFAULT_PARTITIONS, **extra: Any) -> DataFrame:
+def check_requests(requests: DataFrame) -> DataFrame:
+    """``requests`` with ``request_error``: why a request can't be sent, else NULL.
+
+    The first of: the row's own ``config_error``, a missing id, method or URL, a placeholder left in the URL, headers
+    that are no JSON object, a start page without page size, and an id that several rows share.
+    """
+    has = lambda c: c in requests.columns
+    empty = lambda c: F.col(c).isNull() | (F.col(c) == "")
+    error = F.when(F.col("config_error").isNotNull(), F.col("config_error")) if has("config_error") else F.when(F.lit(False), "")
+    for column in ("request_id", "http_method", "url"):
+        error = error.when(empty(column), f"missing {column}")
+    error = error.when(F.col("url").rlike(r"\{\w+\}"), F.concat(F.lit("no value for "), F.regexp_extract("url", r"\{\w+\}", 0)))
+    if has("header_json"):
+        error = error.when(~empty("header_json") & ~J.is_object_text(F.col("header_json"), J.parse("header_json")), "invalid header_json")
+    error = error.when(F.col("start_page").isNotNull() & F.col("page_size").isNull(), "missing page_size")
+    error = error.when(F.count("*").over(Window.partitionBy("request_id")) > 1, "repeated request_id")
+    return requests.withColumn("request_error", error)
+
+
+def deal(requests: DataFrame, concurrency: int, group: str, *keys: str) -> DataFrame:
+    """``requests`` spread over at most ``concurrency`` tasks, and those of one ``group`` over at most their own ``concurrency``.
+
+    A task sends one request at a time, so both bound the requests in flight.
+    """
+    own = F.least(F.greatest(F.coalesce("concurrency", F.lit(concurrency)), F.lit(1)), F.lit(concurrency))
+    return requests.repartition(concurrency, F.col(group), F.pmod(F.xxhash64(*keys), own))
+
+
+def fetch(
+    requests: DataFrame, token: str, auth_url: str, concurrency: int = DEFAULT_PARTITIONS,
+    rejected: str | None = None, group: str = "endpoint_id", **extra: Any,
+) -> DataFrame:
     """RESPONSE rows for every row of a REQUEST table, at most ``concurrency`` requests at a time.
 
-    ``requests`` holds request_id, http_method, url, start_page and page_size
-    (NULL for unpaged). Stage one fetches each start page, spread over
-    ``concurrency`` tasks; the reported totals expand into one row per
-    remaining page, and stage two fetches those pages, again over
-    ``concurrency`` tasks, so one large request spreads its pages across
-    tasks. The task holding a request's last page keeps going if the total
-    grows. Each task logs in once and renews its own session token. Both
-    stages are checkpointed, so each page is fetched once per job.
+    ``requests`` holds request_id, http_method, url, start_page and page_size (NULL for unpaged), and may hold body,
+    header_json (both are sent) and concurrency (the most requests at a time for rows that share ``group``, where there
+    is such a column). All its other columns are carried along, behind a ``_`` if a response has a column of that name.
+
+    Requests that can't be sent (see :func:`check_requests`) are appended to the Parquet table ``rejected`` with their
+    ``request_error``. Without that path they raise ``ConfigError``. Both happen before anything is sent.
+
+    Stage one fetches each start page; the reported totals expand into one row per remaining page, and stage two
+    fetches those, so one large read spreads over tasks. The task holding a read's last page keeps going if the total
+    grows, and pages past the end of a read page by page are dropped. Each task logs in once and renews its
+    own session token. Both stages are checkpointed, so each page is fetched once per job.
     """
-    opts = {k: v for k, v in extra.items()}
-    cols = ["request_id", "http_method", "url", "start_page", "page_size"]
-    first = requests.select(*cols).repartition(concurrency, "request_id").mapInPandas(
-        _fetcher(token, auth_url, opts, True), FETCH_SCHEMA
-    ).checkpoint(eager=True)
-    more = first.filter(F.col("page").isNotNull() & (F.col("total_pages") > F.col("page"))).select(
-        "request_id", F.col("total_pages").alias("last_page")
-    )
-    pages = more.join(requests.select(*cols), "request_id").select(
-        *cols, F.explode(F.sequence(F.col("start_page") + 1, F.col("last_page"))).alias("page"), "last_page"
-    )
-    # one row per page; only the row of the reported last page may read on if the total grows
-    pages = pages.withColumn("open_end", F.col("page") == F.col("last_page")).withColumn("last_page", F.col("page"))
-    rest = pages.repartition(concurrency, "request_id", "page").mapInPandas(
-        _fetcher(token, auth_url, opts, False), FETCH_SCHEMA
-    ).checkpoint(eager=True)
-    out = first.unionByName(rest).drop("total_pages")
-    extra_cols = [c for c in requests.columns if c not in cols]
-    if extra_cols:
-        out = out.join(requests.select("request_id", *extra_cols), "request_id", "left")
-    return out
+    checked = check_requests(requests).checkpoint(eager=True)
+    bad = checked.filter("request_error is not null")
+    if rejected:
+        bad.write.mode("append").parquet(rejected)
+    elif example := bad.select("request_id", "request_error").first():
+        raise ConfigError(f"request {example['request_id']}: {example['request_error']}")
+    valid = checked.filter("request_error is null").drop("request_error")
+    text = lambda c: F.col(c) if c in valid.columns else F.lit(None).cast("string").alias(c)
+    whole = F.col(group).cast("string") if group in valid.columns else F.lit("")
+    limit = F.col("concurrency").cast("int") if "concurrency" in valid.columns else F.lit(None).cast("int")
+    sent = valid.select("request_id", "http_method", "url", "start_page", "page_size", text("body"), text("header_json"), limit.alias("concurrency"), whole.alias("_group"))
+
+    first = deal(sent, concurrency, "_group", "request_id").mapInPandas(_fetcher(token, auth_url, extra, True), FETCH_SCHEMA).checkpoint(eager=True)
+    more = first.filter(F.col("total_pages") > F.col("page")).select("request_id", F.col("total_pages").alias("last_page"))
+    pages = sent.join(more, "request_id").withColumn("page", F.explode(F.sequence(F.col("start_page") + 1, F.col("last_page"))))
+    # only the row of the reported last page may read on if the total grows
+    pages = pages.withColumn("open_end", F.col("page") == F.col("last_page"))
+    rest = deal(pages, concurrency, "_group", "request_id", "page").mapInPandas(_fetcher(token, auth_url, extra, False), FETCH_SCHEMA).checkpoint(eager=True)
+    out = pages_until_end(first.unionByName(rest))
+    carried = [c for c in valid.columns if c not in REQUEST_COLUMNS]
+    if not carried:
+        return out
+    taken = set(RESPONSE_SCHEMA.fieldNames())
+    return out.join(valid.select("request_id", *[F.col(c).alias(f"_{c}" if c in taken else c) for c in carried]), "request_id", "left")

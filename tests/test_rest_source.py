@@ -4,8 +4,11 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagewise.operators import records
+from pagewise.plans import config
 from pagewise.sources import rest
 
 API = "https://api.example.test/v1/students"
@@ -193,3 +196,72 @@ def test_fetch_fans_out_over_a_request_table(spark, tmp_path):
     assert got == [("1", 1, 1), ("1", 2, 1), ("1", 3, 1), ("1", 4, 1), ("2", 1, 2), ("3", None, 3)]
     data = [x["url"] for x in log_lines(log) if x["url"] != AUTH]
     assert len(data) == len(set(data)) == 6
+
+
+def shrinking(pages, url=API):
+    """Replies of a read whose page total changes as it goes: page number to the total it reports."""
+    return {f"GET {url}?limit=500&page={p}": [reply(page_body(p, total, [{"id": p}]))] for p, total in pages.items()}
+
+
+@pytest.mark.parametrize("parts", [1, 2, 3, 5])
+@pytest.mark.parametrize("pages,expected", [
+    ({1: 5, 2: 3, 3: 3, 4: 3, 5: 3}, [1, 2, 3]),
+    ({1: 5, 2: 5, 3: 2, 4: 5, 5: 5}, [1, 2, 3]),
+    ({1: 4, 2: 6, 3: 6, 4: 6, 5: 6, 6: 5}, [1, 2, 3, 4, 5, 6]),
+    ({1: 3, 2: 0, 3: 3}, [1, 2]),
+])
+def test_changing_total_gives_the_pages_of_a_read_page_by_page(spark, tmp_path, parts, pages, expected):
+    replies = {f"POST {AUTH}": login_ok(9), **shrinking(pages)}
+    path = write_replies(tmp_path, replies)
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    df = rest.read_rest(spark, API, "GET", ADMIN_TOKEN, AUTH, {}, schema, transport=f"replay:{path}", num_partitions=parts)
+    assert sorted(r.id for r in df.collect()) == expected
+    # a plain scan gives the same pages or fails
+    plain, _ = scan(spark, tmp_path, replies, {}, num_partitions=parts)
+    try:
+        assert sorted(r.page for r in plain.collect()) == expected
+    except Exception as error:
+        assert "totalPages shrank" in str(error) and parts > 1
+
+
+def test_fan_out_from_endpoints_to_records_with_one_bad_row(spark, tmp_path):
+    """Requests built from a table of endpoints, fetched with their headers and bodies, and unnested."""
+    endpoints = spark.createDataFrame(
+        [(7, "POST", API + "/{name}", '{"limit": 1}', '{"X-Term": "fall"}', '{"active": true}', "t", "name", 2), (8, "", API, None, None, None, "t", "name", 1)],
+        "endpoint_id long, http_method string, url_template string, pagination string, header_json string, body string, token string, parameterized_by string, concurrency int",
+    )
+    names = spark.createDataFrame([("a b",), ("c/d",), (None,)], "name string")
+    requests = config.build_requests(names, config.validate_endpoints(endpoints), "name")
+    requests = requests.withColumn("request_id", F.coalesce("request_id", F.lit("none"))).withColumn("reason", F.lit("nightly"))
+    replies = {f"POST {AUTH}": login_ok(9)}
+    for name, total in (("a%20b", 3), ("c%2Fd", 1)):
+        for p, t in {1: total, 2: 2, 3: 3}.items():
+            replies[f"POST {API}/{name}?limit=1&page={p}"] = [reply(page_body(p, t, [{"id": f"{name}{p}"}]))]
+    path, log, rejected = write_replies(tmp_path, replies), str(tmp_path / "fanout.log"), str(tmp_path / "rejected")
+    with pytest.raises(rest.ConfigError, match="missing http_method|no value for"):
+        rest.fetch(requests, ADMIN_TOKEN, AUTH, transport=f"replay:{path}", request_log=log)
+    assert log_lines(log) == []
+    out = rest.fetch(requests, ADMIN_TOKEN, AUTH, concurrency=3, rejected=rejected, transport=f"replay:{path}", request_log=log)
+    assert {"endpoint_id", "name", "_reason"} < set(out.columns)
+    found = sorted(json.loads(r.record)["id"] for r in records.unnest_records(out).collect())
+    # the read of "a b" ends at page 2, which says it is the last
+    assert found == ["a%20b1", "a%20b2", "c%2Fd1"]
+    errors = sorted((r.endpoint_id, r.request_error) for r in spark.read.parquet(rejected).collect())
+    assert errors == [(7, "no value for {name}"), *[(8, "missing http_method")] * 3]
+    sent = [x for x in log_lines(log) if x["url"] != AUTH]
+    assert len(sent) == 4 and all(x["body"] == '{"active": true}' and x["headers"]["X-Term"] == "fall" for x in sent)
+
+
+def test_requests_that_cannot_be_sent(spark):
+    rows = [("1", "GET", "u", 1, 5, '{"a": 1}'), ("2", None, "u", 1, 5, None), ("3", "GET", "", 1, 5, ""), ("4", "GET", "u", 1, None, None), ("5", "GET", "u", None, None, "[1]"),
+            (None, "GET", "u", 1, 5, None), ("6", "GET", "u", 1, 5, None), ("6", "GET", "v", 1, 5, None)]
+    df = spark.createDataFrame(rows, "request_id string, http_method string, url string, start_page int, page_size int, header_json string")
+    found = sorted((r.request_id or "", r.request_error or "") for r in rest.check_requests(df).collect())
+    assert found == [("", "missing request_id"), ("1", ""), ("2", "missing http_method"), ("3", "missing url"), ("4", "missing page_size"), ("5", "invalid header_json"), ("6", "repeated request_id"), ("6", "repeated request_id")]
+
+
+def test_requests_of_an_endpoint_stay_within_its_own_limit(spark):
+    df = spark.range(300).select(F.col("id").cast("string").alias("request_id"), (F.col("id") % 3).alias("endpoint_id"), F.element_at(F.array(F.lit(1), F.lit(3), F.lit(None)), (F.col("id") % 3 + 1).cast("int")).alias("concurrency"))
+    dealt = rest.deal(df, 16, "endpoint_id", "request_id").withColumn("task", F.spark_partition_id())
+    tasks = {r.endpoint_id: r.n for r in dealt.groupBy("endpoint_id").agg(F.count_distinct("task").alias("n")).collect()}
+    assert tasks[0] == 1 and tasks[1] <= 3 and 3 < tasks[2] <= 16
