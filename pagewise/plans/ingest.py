@@ -164,22 +164,35 @@ def unpaged_endpoint_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def institution_summary_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest unpaged summary of each institution (student count, as-of time, SSO flag)."""
+def landed_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of unpaged institution summary reads, typed; institution_id is NULL where a record is no usable summary."""
     eps = C.endpoints_named(spark, folder, name="institution_summary")
     recs = landed_unpaged(spark, folder).join(eps, "endpoint_id", "left_semi")
     item = F.col("item")
     iid = J.field(item, "institutionId")
-    typed = recs.filter(J.variant_type(item).startswith("OBJECT") & J.variant_type(iid).isin(*J.INTEGRAL_TYPES)).select(
-        J.as_bigint(iid).alias("institution_id"),
+    usable = J.variant_type(item).startswith("OBJECT") & J.variant_type(iid).isin(*J.INTEGRAL_TYPES)
+    return recs.select(
+        "run_id", "pos",
+        F.when(usable, J.as_bigint(iid)).alias("institution_id"),
         J.as_bigint(J.field(item, "studentCount")).alias("student_count"),
         J.as_timestamp(J.field(item, "asOf")).alias("as_of"),
         J.as_bool(F.try_variant_get(item, "$.flags.sso", "variant")).alias("sso"),
-        "run_id",
+        R.record_text(item).alias("record"),
+    )
+
+
+def latest_summaries(summaries: DataFrame) -> DataFrame:
+    """The latest summary of each institution (as-of time, then run) with its ``version``."""
+    order = F.struct(F.col("as_of").isNotNull().alias("dated"), "as_of", "run_id", "pos")
+    best = summaries.filter("institution_id is not null").groupBy("institution_id").agg(
+        F.max(F.struct(order.alias("o"), "student_count", "as_of", "sso")).alias("b")
     )
-    order = F.struct(F.col("as_of").isNotNull(), "as_of", "run_id")
-    best = typed.groupBy("institution_id").agg(F.max(F.struct(order.alias("o"), "student_count", "as_of", "sso")).alias("b"))
-    return best.select("institution_id", "b.student_count", "b.as_of", "b.sso")
+    return best.select("institution_id", "b.student_count", "b.as_of", "b.sso", F.col("b.o").alias("version"))
+
+
+def institution_summary_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest unpaged summary of each institution (student count, as-of time, SSO flag)."""
+    return latest_summaries(landed_summaries(spark, folder)).drop("version")
 
 
 # ---------------------------------------------------------------- reference SQL

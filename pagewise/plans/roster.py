@@ -41,8 +41,8 @@ def _ordering(src_rank: int, at: str, seq: str, pos: Column) -> Column:
     )
 
 
-def latest_wins(fetched: DataFrame, archive: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Merge fetched and archived records into one current row per id ("latest update wins")."""
+def current_versions(fetched: DataFrame, archive: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The winning record of each id with its ``version``, which a keyed merge can compare, and ``in_archive``."""
     payload = [F.col(c) for c in columns]
     f = fetched.filter(F.col("id").isNotNull()).select(
         "id", _ordering(1, "received_at", "response_id", F.col("pos")).alias("o"),
@@ -52,22 +52,15 @@ def latest_wins(fetched: DataFrame, archive: DataFrame, columns: tuple[str, ...]
         "id", _ordering(0, "landed_at", "archive_id", F.lit(0)).alias("o"),
         F.struct(*payload, F.lit("archived").alias("source")).alias("v"),
     )
-    best = f.unionByName(a).groupBy("id").agg(F.max(F.struct("o", "v")).alias("b"))
-    return best.select("id", "b.v.*")
-
+    best = f.unionByName(a).groupBy("id").agg(
+        F.max(F.struct("o", "v")).alias("b"), F.bool_or(F.col("v.source") == "archived").alias("in_archive")
+    )
+    return best.select("id", "b.v.*", F.col("b.o").alias("version"), "in_archive")
 
-def merge_current(current: DataFrame, updates: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Upsert ``updates`` into ``current`` by ``key``: per key the row greatest by ``order`` wins.
 
-    Rows equal in ``order`` keep the current one, so merging the same updates
-    twice leaves the table as it was.
-    """
-    cols = current.columns
-    cur = current.select(*cols, F.lit(1).alias("_keep"))
-    upd = updates.select(*cols, F.lit(0).alias("_keep"))
-    ordering = F.struct(*[F.col(c) for c in order], F.col("_keep"))
-    best = cur.unionByName(upd).groupBy(key).agg(F.max(F.struct(ordering.alias("_o"), F.struct(*[c for c in cols if c != key]).alias("_v"))).alias("_b"))
-    return best.select(key, "_b._v.*")
+def latest_wins(fetched: DataFrame, archive: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Merge fetched and archived records into one current row per id ("latest update wins")."""
+    return current_versions(fetched, archive, columns).drop("version", "in_archive")
 
 
 def roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,11 +86,6 @@ def goal_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_merged(df: DataFrame, key: str, out: str) -> None:
-    """Write a current-state table, bucketed-friendly: hash-partitioned by its key."""
-    df.repartition(key).write.mode("overwrite").parquet(out)
-
-
 def students_per_institution_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Current and active students per institution and grade."""
     r = student_roster_upsert(spark, folder)

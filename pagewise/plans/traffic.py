@@ -14,6 +14,7 @@ from pagewise.functions import json as J
 from pagewise.functions import status as S
 from pagewise.operators import records as R
 from pagewise.operators import responses as P
+from pagewise.operators.merge import merge_rows
 from pagewise.sources import capture as C
 
 
@@ -27,17 +28,12 @@ def response_capture_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_capture(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the deduplicated capture partitioned by UTC day of received_at.
+    """Add the capture's responses to the table ``out``, partitioned by UTC day of received_at.
 
-    The write replaces the day partitions it produces, so a rerun over the
-    same input adds no row.
+    Responses that the table holds already are left out, so reruns add no row and other captures' rows stay.
     """
     df = response_capture_dedup(spark, folder).withColumn("day", J.utc_date("received_at"))
-    (
-        df.repartition("day").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day").parquet(out)
-    )
+    merge_rows(df, out, ["response_id"], "day")
 
 
 def response_classify(spark: SparkSession, folder: str) -> DataFrame:
