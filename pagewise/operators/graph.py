@@ -70,6 +70,25 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     )
 
 
+def chain_members(heads: DataFrame, links: DataFrame, node: str, parent: str, limit: str) -> DataFrame:
+    """Every node of the parent chain of each head: ``head``, ``node`` and ``limit``.
+
+    ``limit`` is the least ``limit`` of the links followed from the head to the node, NULL for the head
+    itself. Each round doubles the distance covered, so rounds are logarithmic in the longest chain. Heads must not lead into a
+    cycle (see :func:`resolve_chains`).
+    """
+    checkpoint_ready(heads.sparkSession)
+    found = _cut(heads.select(F.col(node).alias("head"), F.col(node).alias("at"), F.lit(None).cast(links.schema[limit].dataType).alias("low")))
+    jumps = _cut(links.filter(F.col(parent).isNotNull()).select(F.col(node).alias("at"), F.col(parent).alias("to"), F.col(limit).alias("next")))
+    while True:
+        further = _cut(found.join(jumps, "at").select("head", F.col("to").alias("at"), F.least("low", "next").alias("low")))
+        if further.isEmpty():
+            return found.select("head", F.col("at").alias(node), F.col("low").alias(limit))
+        found = _cut(found.unionByName(further))
+        second = jumps.select(F.col("at").alias("to"), F.col("to").alias("end"), F.col("next").alias("then"))
+        jumps = _cut(jumps.join(second, "to").select("at", F.col("end").alias("to"), F.least("next", "then").alias("next")))
+
+
 def connected_components(members: DataFrame, node: str, key: str) -> DataFrame:
     """Group nodes that share any key, transitively; the group id is the smallest node.
 

@@ -33,7 +33,8 @@ def archived(spark: SparkSession, folder: str, entity: str, fields) -> DataFrame
     ).select("archive_id", "batch_id", "landed_at", "record", "r.*")
 
 
-def _ordering(src_rank: int, at: str, seq: str, pos: Column) -> Column:
+def version_order(src_rank: int, at: str, seq: str, pos: Column) -> Column:
+    """What decides between versions of a record: update time, then source, receipt, response or archive id, position."""
     u = F.col("updated_at")
     return F.struct(
         u.isNotNull().alias("u0"), u.alias("u1"), F.lit(src_rank).alias("s"),
@@ -45,11 +46,11 @@ def current_versions(fetched: DataFrame, archive: DataFrame, columns: tuple[str,
     """The winning record of each id with its ``version``, which a keyed merge can compare, and ``in_archive``."""
     payload = [F.col(c) for c in columns]
     f = fetched.filter(F.col("id").isNotNull()).select(
-        "id", _ordering(1, "received_at", "response_id", F.col("pos")).alias("o"),
+        "id", version_order(1, "received_at", "response_id", F.col("pos")).alias("o"),
         F.struct(*payload, F.lit("fetched").alias("source")).alias("v"),
     )
     a = archive.filter(F.col("id").isNotNull()).select(
-        "id", _ordering(0, "landed_at", "archive_id", F.lit(0)).alias("o"),
+        "id", version_order(0, "landed_at", "archive_id", F.lit(0)).alias("o"),
         F.struct(*payload, F.lit("archived").alias("source")).alias("v"),
     )
     best = f.unionByName(a).groupBy("id").agg(
@@ -177,7 +178,7 @@ def archive_vs_fresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per student id: new, changed, unchanged or archive_only, comparing latest archived and fetched states."""
     cols = ("first_name", "last_name", "email", "grade", "status")
     fetched = I.landed_students(spark, folder).filter(F.col("id").isNotNull())
-    f_order = _ordering(1, "received_at", "response_id", F.col("pos"))
+    f_order = version_order(1, "received_at", "response_id", F.col("pos"))
     fresh = fetched.groupBy("id").agg(F.max(F.struct(f_order.alias("o"), F.struct(*cols).alias("v"))).alias("b"))
     arc = archived(spark, folder, "students", R.student_fields).filter(F.col("id").isNotNull())
     a_order = F.struct(F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("archive_id"))
@@ -302,7 +303,7 @@ def _sql_decimal(doc: str, key: str) -> str:
             f"THEN TRY_CAST({v} AS DECIMAL(38, 9)) END")
 
 
-def _latest_wins_sql(prefix: str, entity: str, fetched_cols: str, archived_cols: str, out_cols: str) -> str:
+def _versions_sql(prefix: str, entity: str, fetched_cols: str, archived_cols: str) -> str:
     return f"""
 WITH recs AS ({I.LANDED_RECORDS_SQL.format(prefix=prefix)}),
 fetched AS (
@@ -311,15 +312,22 @@ fetched AS (
 ), archived AS (
   SELECT {I.sql_bigint("record", "id")} AS id, 0 AS src, landed_at AS t, archive_id AS q, 0 AS p, {archived_cols}
   FROM record_archive WHERE entity = '{entity}' AND json_valid(record) AND json_type(record) = 'OBJECT'
-), ranked AS (
+)
+SELECT * FROM (SELECT * FROM fetched UNION ALL BY NAME SELECT * FROM archived) WHERE id IS NOT NULL
+"""
+
+
+def _latest_wins_sql(versions: str, out_cols: str) -> str:
+    return f"""
+WITH versions AS ({versions}), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, src DESC, t DESC, q DESC, p DESC) AS k
-  FROM (SELECT * FROM fetched UNION ALL BY NAME SELECT * FROM archived) WHERE id IS NOT NULL
+  FROM versions
 )
 SELECT {out_cols}, CASE src WHEN 1 THEN 'fetched' ELSE 'archived' END AS source FROM ranked WHERE k = 1
 """
 
 
-STUDENT_ROSTER_UPSERT_SQL = _latest_wins_sql(
+STUDENT_VERSIONS_SQL = _versions_sql(
     "students", "students",
     f"""{I.sql_text("r", "firstName")} AS first_name, {I.sql_text("r", "lastName")} AS last_name,
        {I.sql_text("r", "email")} AS email, {I.sql_bigint("r", "institutionId")} AS institution_id,
@@ -330,10 +338,13 @@ STUDENT_ROSTER_UPSERT_SQL = _latest_wins_sql(
        {I.sql_text("record", "email")} AS email, {I.sql_bigint("record", "institutionId")} AS institution_id,
        {_sql_int("record", "grade")} AS grade, {I.sql_text("record", "status")} AS status,
        {_sql_ts(_sql_either("record", "updatedAt", "updated_at", I.sql_text))} AS updated_at""",
-    "id AS student_id, first_name, last_name, email, institution_id, grade, status, updated_at",
 )
 
-GOAL_STATE_UPSERT_SQL = _latest_wins_sql(
+STUDENT_ROSTER_UPSERT_SQL = _latest_wins_sql(
+    STUDENT_VERSIONS_SQL, "id AS student_id, first_name, last_name, email, institution_id, grade, status, updated_at",
+)
+
+GOAL_VERSIONS_SQL = _versions_sql(
     "goals", "goals",
     f"""{I.sql_bigint("r", "studentId")} AS student_id, {I.sql_text("r", "status")} AS status,
        {I.sql_bigint("r", "targetScore")} AS target_score, {_sql_decimal("r", "currentScore")} AS current_score,
@@ -342,7 +353,10 @@ GOAL_STATE_UPSERT_SQL = _latest_wins_sql(
        {I.sql_text("record", "status")} AS status, {I.sql_bigint("record", "targetScore")} AS target_score,
        {_sql_decimal("record", "currentScore")} AS current_score,
        {_sql_ts(_sql_either("record", "updatedAt", "updated_at", I.sql_text))} AS updated_at""",
-    "id AS goal_id, student_id, status, target_score, current_score, updated_at",
+)
+
+GOAL_STATE_UPSERT_SQL = _latest_wins_sql(
+    GOAL_VERSIONS_SQL, "id AS goal_id, student_id, status, target_score, current_score, updated_at",
 )
 
 STUDENTS_PER_INSTITUTION_GRADE_SQL = f"""

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from pagewise.plans import ingest, quality, roster, runs, traffic
+from pagewise.plans import ingest, quality, roster, runs, students, traffic
 from sqlcheck import assert_same, duck
 
 CASES = {
@@ -35,6 +35,9 @@ CASES = {
     "authenticated_scan_login": (runs.authenticated_scan_login, runs.AUTHENTICATED_SCAN_LOGIN_SQL),
     "duplicate_records_across_pages": (roster.duplicate_records_across_pages, roster.DUPLICATE_RECORDS_ACROSS_PAGES_SQL),
     "endpoint_volume_daily": (traffic.endpoint_volume_daily, traffic.ENDPOINT_VOLUME_DAILY_SQL),
+    "student_score_trends": (students.student_score_trends, students.STUDENT_SCORE_TRENDS_SQL),
+    "student_progress_profile": (students.student_progress_profile, students.STUDENT_PROGRESS_PROFILE_SQL),
+    "assessment_fact_table": (students.assessment_fact_table, students.ASSESSMENT_FACT_TABLE_SQL),
     "total_pages_type_anomalies": (quality.total_pages_type_anomalies, quality.TOTAL_PAGES_TYPE_ANOMALIES_SQL),
 }
 JSON_COLUMNS = {"envelope_unnest": ("record",)}
