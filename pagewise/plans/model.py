@@ -2,34 +2,36 @@
 
 Labels come from the current goal table: a goal whose status is ``completed``
 is a positive, ``abandoned`` a negative; goals still in progress are scored.
-Features describe the student's fetched record versions (how often fetched,
-first, last and mean math and reading scores and their change, share of
-versions marked active, grade, tags, days from last login to the update)
-plus the goal's subject, type and target score. The goal's own current score
-and status are left out: they are what the model predicts.
-
-Everything is distributed: the per-student history is a grouped aggregate
-that Spark combines map-side, the goal-to-student join is a shuffle join on
-student id, and logistic regression is fitted by MLlib's tree aggregation.
-Goals are split into training and held-out sets by a hash of the goal id,
-so the split is stable between runs and needs no coordination.
+Features describe the student's record versions fetched before the goal was
+decided (how often fetched, first, last and mean math and reading scores and
+their change, share of versions marked active, grade, tags, days from last
+login to the update) plus the goal's subject, type and target score. The goal's
+own current score and status are left out: they are what the model predicts.
+What is fetched later changes no decided goal's features.
+
+Everything is distributed: versions and goals of a student are lined up by time
+and features are running aggregates over that line; logistic regression is fitted
+by MLlib's tree aggregation. All goals of every fifth student are held out, so
+no student is on both sides and a goal stays on its side in every load.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
+from pagewise.operators.merge import merge_rows
 from pagewise.plans import ingest as I
 from pagewise.plans import roster as RO
 from pagewise.sources import capture as C
 
-HOLDOUT_BUCKETS = 5  # one bucket in five of goal-id hashes is held out
+HELD_OUT = 5  # students whose id this divides are held out
 HISTORY_COLUMNS = (
     "fetches", "math_first", "math_last", "math_mean", "math_change",
     "reading_first", "reading_last", "reading_mean", "reading_change",
@@ -64,30 +66,31 @@ def _goal_fields(item: Column) -> Column:
     )
 
 
-def student_history(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per fetched student id with aggregates over all its fetched versions."""
-    eps = C.endpoints_named(spark, folder, prefix="students")
-    s = I.land_with_fields(spark, folder, eps, _history_fields).filter(F.col("id").isNotNull())
-
-    def first_last(c: str) -> list[Column]:
-        v = F.col(c)
-        return [
-            F.min_by(v, F.struct(v.isNull(), "updated_at")).alias(f"{c}_first"),
-            F.max_by(v, F.struct(v.isNotNull(), "updated_at")).alias(f"{c}_last"),
-            F.avg(v).alias(f"{c}_mean"),
-        ]
-
-    agg = s.groupBy(F.col("id").alias("student_id")).agg(
-        F.count("*").cast("double").alias("fetches"),
-        *first_last("math"), *first_last("reading"),
-        F.avg("active").alias("active_share"),
-        F.max_by("grade", "updated_at").cast("double").alias("grade"),
-        F.max_by("tags", "updated_at").cast("double").alias("tags"),
-        F.max_by("login_gap_days", "updated_at").alias("login_gap_days"),
-    )
-    return agg.withColumn("math_change", F.col("math_last") - F.col("math_first")).withColumn(
-        "reading_change", F.col("reading_last") - F.col("reading_first")
-    )
+def with_history(goals: DataFrame, versions: DataFrame) -> DataFrame:
+    """``goals`` (``student_id``, ``known_until``) with aggregates over their student's ``versions`` received before that time.
+
+    Goals without student or earlier version keep NULL features. Where ``known_until`` is NULL, no version counts.
+    """
+    # a goal sorts before versions received at the very time of its decision
+    line = versions.select(F.col("id").alias("student_id"), F.col("received_at").alias("at"), F.lit(1).alias("kind"), F.struct("*").alias("v"))
+    own = goals.filter("student_id is not null").select("student_id", F.col("known_until").alias("at"), F.lit(0).alias("kind"), F.struct("*").alias("goal"))
+    line = line.unionByName(own, allowMissingColumns=True)
+    before = Window.partitionBy("student_id").orderBy("at", "kind", "v.response_id", "v.pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def first_last(c: str) -> dict[str, Column]:
+        v = F.col(f"v.{c}")
+        return {f"{c}_first": F.first(v, ignorenulls=True).over(before), f"{c}_last": F.last(v, ignorenulls=True).over(before), f"{c}_mean": F.avg(v).over(before)}
+
+    newest = lambda c: F.last(f"v.{c}", ignorenulls=True).over(before).cast("double")
+    features = {
+        "fetches": F.count("v").over(before).cast("double"),
+        **first_last("math"), **first_last("reading"),
+        "active_share": F.avg("v.active").over(before),
+        **{c: newest(c) for c in ("grade", "tags", "login_gap_days")},
+    }
+    known = line.withColumns(features).filter("goal is not null").select("goal.*", *features)
+    known = known.withColumn("math_change", F.col("math_last") - F.col("math_first")).withColumn("reading_change", F.col("reading_last") - F.col("reading_first"))
+    return known.unionByName(goals.filter("student_id is null"), allowMissingColumns=True)
 
 
 def labelled_goals(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,10 +105,12 @@ def labelled_goals(spark: SparkSession, folder: str) -> DataFrame:
     )
     status = F.lower(F.trim(F.col("status")))
     label = F.when(status == "completed", 1.0).when(status == "abandoned", 0.0)
-    bucket = F.pmod(F.xxhash64("goal_id"), F.lit(HOLDOUT_BUCKETS))
-    split = F.when(label.isNull(), "unlabelled").when(bucket == 0, "test").otherwise("train")
+    held_out = F.coalesce(F.col("student_id") % HELD_OUT == 0, F.lit(False))
+    split = F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+    # an open goal is judged by everything known so far
+    until = F.when(label.isNull(), F.lit("9999-01-01").cast("timestamp")).otherwise(F.col("updated_at"))
     return goals.join(kinds, "goal_id", "left").select(
-        "goal_id", "student_id", label.alias("label"), split.alias("split"),
+        "goal_id", "student_id", label.alias("label"), split.alias("split"), until.alias("known_until"),
         F.col("target_score").cast("double").alias("target_score"),
         F.coalesce("subject", F.lit("unknown")).alias("subject"),
         F.coalesce("goal_type", F.lit("unknown")).alias("goal_type"),
@@ -113,8 +118,10 @@ def labelled_goals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def goal_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled goals joined to their student's history (students never fetched keep NULL features)."""
-    return labelled_goals(spark, folder).join(student_history(spark, folder), "student_id", "left")
+    """Labelled goals with their student's history up to the goal's decision."""
+    endpoints = C.endpoints_named(spark, folder, prefix="students")
+    versions = I.land_with_fields(spark, folder, endpoints, _history_fields).filter("id is not null")
+    return with_history(labelled_goals(spark, folder), versions)
 
 
 def build_pipeline() -> Pipeline:
@@ -165,3 +172,34 @@ def held_out_quality(predictions: DataFrame) -> DataFrame:
         F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg((majority == F.col("label")).cast("double")).alias("majority_accuracy"),
     )
+
+
+def goal_completion_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: how well the model tells completed from abandoned goals of students it has not seen."""
+    found = goal_completion_model(spark, folder).filter("split = 'test'").select("label", "p_completed", "predicted").checkpoint(eager=True)
+    return completion_metrics(found)
+
+
+def completion_metrics(decided: DataFrame) -> DataFrame:
+    """Counts, accuracy and AUC of ``label``, ``p_completed`` and ``predicted``; AUC is NULL if all goals ended alike.
+
+    Ties between scores count half: the curve is built from distinct scores, sorted over the cluster.
+    """
+    is_, said = F.col("label") == 1, F.col("predicted") == 1
+    counts = decided.agg(
+        F.count("*").alias("held_out_goals"), F.count_if(is_).alias("completed_goals"),
+        F.count_if(is_ & said).alias("true_positives"), F.count_if(~is_ & ~said).alias("true_negatives"),
+    )
+    totals = counts.first()
+    auc = None
+    if 0 < totals.completed_goals < totals.held_out_goals:
+        # no bins: every distinct score is a point of the curve
+        auc = BinaryClassificationEvaluator(rawPredictionCol="p_completed", labelCol="label", numBins=0).evaluate(decided)
+    right = F.col("true_positives") + F.col("true_negatives")
+    return counts.withColumns({"accuracy": F.try_divide(right, "held_out_goals"), "auc": F.lit(auc).cast("double")})
+
+
+def write_model_metrics(spark: SparkSession, folder: str, out: str) -> None:
+    """Keep the metrics of this load beside those of earlier ones in the table ``out``, by the capture's latest response."""
+    loaded = C.read(spark, folder, "page_responses").agg(F.max("received_at").alias("loaded_until"))
+    merge_rows(goal_completion_model_metrics(spark, folder).crossJoin(loaded), out, ["loaded_until"])
