@@ -108,30 +108,51 @@ def read_error_rate_windows(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def token_error_alerts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Token-expired responses per endpoint and sliding 30-minute window, as per-batch counts in ``out``."""
+def token_error_alerts(
+    stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+    threshold: int = ALERT_THRESHOLD, notify: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Alert once when an endpoint has ``threshold`` token-expired responses in a sliding 30-minute window.
+
+    ``out`` gets ``counts``, additive counts per batch, and ``alerts``, one row per window and endpoint, written by the
+    batch that reached the threshold, with the count at that time. A batch replayed after a failure looks
+    only at alerts of earlier batches and replaces its own, so a restart neither loses nor repeats one.
+    ``notify`` gets each batch's new alerts after they are written; it may get those of a replayed batch again.
+    """
     parsed = P.with_parsed_body(stream)
     expired = parsed.filter(S.is_token_error(F.col("status_code"), F.col("is_object"), F.col("body_json")))
     facts = expired.select("response_id", "endpoint_id", "received_at")
+    counts_table, alerts_table = f"{out.rstrip('/')}/counts", f"{out.rstrip('/')}/alerts"
+    alert = ["window_start", "window_end", "endpoint_id"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         w = F.window("received_at", ALERT_WINDOW, ALERT_SLIDE)
         new = _new_responses(batch, batch_id, checkpoint)
-        counts = new.groupBy(w.start.alias("window_start"), w.end.alias("window_end"), "endpoint_id").agg(
-            F.count("*").alias("token_errors")
-        )
-        counts.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        counts = new.groupBy(w.start.alias("window_start"), w.end.alias("window_end"), "endpoint_id").agg(F.count("*").alias("token_errors"))
+        counts.write.mode("overwrite").parquet(_batch_folder(counts_table, batch_id))
+        # only windows that this batch added to can have reached the threshold
+        touched = spark.read.parquet(_batch_folder(counts_table, batch_id)).select(*alert)
+        known = spark.read.parquet(counts_table).filter(F.col("batch_id") <= batch_id).join(touched, alert, "left_semi")
+        due = known.groupBy(*alert).agg(F.sum("token_errors").alias("token_errors")).filter(F.col("token_errors") >= threshold)
+        if batch_id > 0:
+            sent = spark.read.parquet(alerts_table).filter(F.col("batch_id") < batch_id)
+            due = due.join(sent, alert, "left_anti")
+        due.write.mode("overwrite").parquet(_batch_folder(alerts_table, batch_id))
+        if notify:
+            notify(spark.read.parquet(_batch_folder(alerts_table, batch_id)))
 
     return _start(facts, "token_error_alerts", checkpoint, available_now).foreachBatch(write).start()
 
 
-def read_token_error_alerts(spark: SparkSession, out: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """One alert per window and endpoint whose token-expired total reaches ``threshold``."""
-    parts = spark.read.parquet(out)
-    totals = parts.groupBy("window_start", "window_end", "endpoint_id").agg(
-        F.sum("token_errors").cast("bigint").alias("token_errors")
-    )
-    return totals.filter(F.col("token_errors") >= threshold)
+def read_token_error_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts sent, with the window's token-expired responses up to now."""
+    alert = ["window_start", "window_end", "endpoint_id"]
+    sent = spark.read.parquet(f"{out.rstrip('/')}/alerts").select(*alert)
+    counts = spark.read.parquet(f"{out.rstrip('/')}/counts").join(sent.distinct(), alert, "left_semi")
+    totals = counts.groupBy(*alert).agg(F.sum("token_errors").cast("bigint").alias("token_errors"))
+    # an alert sent twice would show twice
+    return sent.join(totals, alert)
 
 
 # ---------------------------------------------------------------- run progress
