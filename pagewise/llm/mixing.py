@@ -93,16 +93,21 @@ def mix_sources(documents: DataFrame, source: str = "source", key: str = "doc_id
 def repeat_documents(documents: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text") -> DataFrame:
     """The mix itself: every row of ``documents`` as often as the mix takes it, columns unchanged.
 
-    Rows without ``key`` are told apart by a number that is saved with them.
+    Rows without ``key``, and those that share one, are told apart by a number that is saved with them.
     """
-    unknown = saved(documents.filter(F.col(key).isNull()).withColumn("_row", F.monotonically_increasing_id()), "rows-without-key")
-    rows = documents.filter(F.col(key).isNotNull()).withColumn("_row", F.lit(None).cast("long")).unionByName(unknown)
+    names = {c: f"c{i}" for i, c in enumerate(documents.columns)}  # other names could meet those used here
+    documents = documents.toDF(*names.values())
+    source, key, text = names[source], names[key], names[text]
+    shared = saved(documents.groupBy(F.col(key).alias("_shared")).count().filter("count > 1 or _shared is null").select("_shared"), "shared-keys")
+    same = F.col(key).eqNullSafe(F.col("_shared"))
+    numbered = saved(documents.join(shared, same, "left_semi").withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    rows = documents.join(shared, same, "left_anti").withColumn("_row", F.lit(None).cast("long")).unionByName(numbered)
     # a struct is never null itself, and equal ones may hold nulls
     rows = rows.withColumn("_key", F.struct(F.col(key).alias("key"), F.col("_row").alias("row")))
     mixed = mix_sources(rows, source, "_key", text).filter("taken > 0")
     times = mixed.groupBy(F.col("_key").alias("_id")).agg(F.max(F.expr("taken div size")).cast("int").alias("_times"))
     joined = rows.join(times, F.col("_key") == F.col("_id"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*documents.columns)
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[F.col(c).alias(name) for name, c in names.items()])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

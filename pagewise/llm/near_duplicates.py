@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.llm.tables import partitions, read, saved
+from pagewise.llm.memory import release
+from pagewise.llm.tables import partitions, read, saved, spare_name
 from pagewise.llm.text import BASE, LOWER, Spans, blocks, mix, windows, words
 from pagewise.operators.graph import link_components
 
@@ -152,6 +153,7 @@ def signature_counts(documents: DataFrame) -> np.ndarray:
     """How often signatures occur among all documents (``text``), by their remainder: four megabytes, whatever the input."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         seen = np.zeros(COUNTERS[0] * COUNTERS[1], np.int64)
         for batch in batches:
             for _, data, offsets in blocks(batch["text"]):
@@ -185,6 +187,7 @@ def candidate_groups(documents: DataFrame) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(signature_counts(documents))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         seen: set[int] = set()  # copies within a task sign once
 
         def new_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -234,8 +237,11 @@ def candidate_groups(documents: DataFrame) -> DataFrame:
             if len(askers) + len(others) > 1 and (name := (askers.tobytes(), others.tobytes())) not in seen:
                 seen.add(name)
                 groups.append((askers.astype(np.int64), others.astype(np.int64)))
+        del sign, owner, edges, seen
         for i in range(0, len(groups), 10_000):
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.list_(pa.int64())) for c in zip(*groups[i : i + 10_000], strict=True)], ["askers", "others"])
+        groups.clear()
+        release()
 
     signed = documents.select("text").mapInArrow(sign, "bucket int, signs binary, owners binary")
     return signed.repartition(buckets, "bucket").mapInArrow(group, "askers array<bigint>, others array<bigint>")
@@ -346,8 +352,9 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` without those that have a near duplicate with a smaller ``key``, directly or through others."""
-    copies = near_duplicate_groups(documents, key, text).filter(F.col("component_id") < F.col(key)).select(F.col(key).alias("_copy"))
-    return documents.join(saved(copies, "copies"), F.col(key) == F.col("_copy"), "left_anti")
+    copy = spare_name(documents, "_copy")
+    copies = near_duplicate_groups(documents, key, text).filter(F.col("component_id") < F.col(key)).select(F.col(key).alias(copy))
+    return documents.join(saved(copies, "copies"), F.col(key) == F.col(copy), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.llm.tables import clear_names, read
+from pagewise.llm.memory import others_kept, release
+from pagewise.llm.tables import clear_names, read, spare_name
 from pagewise.llm.text import Spans, blocks, mix, windows, words
 
 #: Largest share of word characters allowed inside repeated windows of so many words. Long windows hardly repeat
@@ -84,6 +85,8 @@ def measure_block(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 
 def measure(texts: pa.Array) -> pa.Array:
+    if others_kept():
+        release()
     found = [measure_block(data, offsets) for _, data, offsets in blocks(texts)]
     columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64) for _ in _COUNTS]
     return pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in columns], list(_COUNTS))
@@ -127,8 +130,9 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def keep_good(documents: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``documents`` that pass all rules, with their columns unchanged."""
-    measured = documents.withColumn("_measures", repetition_measures(F.col(text)))
-    return measured.filter(verdicts("_measures")["kept"]).drop("_measures")
+    measures = spare_name(documents, "_measures")
+    measured = documents.withColumn(measures, repetition_measures(F.col(text)))
+    return measured.filter(verdicts(measures)["kept"]).drop(measures)
 
 
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pagewise.llm.memory import keep
 from pagewise.llm.text import Spans, blocks, words
 
 #: Words whose ids a worker keeps before it starts afresh; bounds its memory.
@@ -110,5 +111,6 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
-    """One encoder for each worker process, kept between batches."""
+    """One encoder for each worker process, kept between tasks until one of another kind needs the memory."""
+    keep(encoder.cache_clear)
     return Encoder(definition)

@@ -64,7 +64,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """Each query's ``k`` best vectors by inner product: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Both tables have ``id`` (long) and ``vector`` (array of long); scores must stay
-    below 2**53. Vectors that are null or hold a null take no part, nor do rows without id.
+    below 2**53: vectors so long that they could pass it raise an error. Vectors that are null or hold a null take no part, nor do rows without id.
     A query meets vectors of its own length, except rows with its own id. It gets fewer than
     ``k`` rows if there are fewer vectors. Equal scores rank by smaller id. A repeated
     query id counts once, with the smallest of its vectors; repeated vectors each count.
@@ -78,6 +78,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     total, own = queries.agg(F.count("*"), F.max(norm)).first()
     bound = math.ceil(longest * (own or 0.0)) + 1  # no score lies further from 0
     state = queries.withColumns({"low": F.lit(-bound).cast("long"), "wanted": F.lit(k).cast("long")})
+    if bound >= 2**53:
+        raise ValueError("scores can reach 2**53, beyond which they are not exact; scale the vectors down")
     width = 2 * bound + 1
 
     def pairs(state: DataFrame) -> DataFrame:
