@@ -93,29 +93,18 @@ def connected_components(members: DataFrame, node: str, key: str) -> DataFrame:
     """Group nodes that share any key, transitively; the group id is the smallest node.
 
     ``members`` holds (node, key) pairs; rows with a NULL key only register
-    the node. Each round takes, for every key, the least label of its nodes
-    (a map-side combined aggregation, so a very common key costs no more than
-    a rare one) and hands it back to those nodes; it stops when no label
-    changes. Returns ``node`` and ``group_id``.
+    the node. All nodes of a key are linked to the least of them (an aggregation that tasks
+    combine, so a very common key costs no more than a rare one), and :func:`link_components`
+    does the rest. Returns ``node`` and ``group_id``.
     """
-    spark = members.sparkSession
-    checkpoint_ready(spark)
-    pairs = _cut(members.select(F.col(node).alias("n"), F.col(key).alias("k")).filter(F.col("k").isNotNull()).distinct())
-    labels = _cut(members.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")))
-    while True:
-        key_min = pairs.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = pairs.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("offer"))
-        updated = labels.join(offered, "n", "left").select(
-            "n",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        updated = _cut(updated)
-        changed = updated.filter("changed").limit(1).count()
-        labels = updated.select("n", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("group_id"))
+    checkpoint_ready(members.sparkSession)
+    pairs = _cut(members.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
+    shared = pairs.filter("k is not null")
+    least = shared.groupBy("k").agg(F.min("n").alias("m"), F.count("*").alias("nodes")).filter("nodes > 1")
+    groups = link_components(shared.join(least, "k").select("n", "m"), "n", "m")
+    return pairs.select("n").distinct().join(groups, F.col("n") == F.col("node"), "left").select(
+        F.col("n").alias(node), F.coalesce("component", "n").alias("group_id")
+    )
 
 
 def link_components(links: DataFrame, left: str, right: str) -> DataFrame:

@@ -156,22 +156,17 @@ def student_email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def identity_groups(fetched: DataFrame, archive: DataFrame) -> DataFrame:
+    """``student_id`` and ``group_id``, the least id it is linked to by normalized e-mails or external ids of any record."""
+    recs = fetched.select("id", "email", "external_id").unionByName(archive.select("id", "email", "external_id"))
+    email, external = F.concat(F.lit("e:"), email_key(F.col("email"))), F.concat(F.lit("x:"), F.col("external_id"))
+    keys = recs.filter(F.col("id").isNotNull()).select("id", F.explode(F.array(email, external)).alias("key"))
+    return G.connected_components(keys, "id", "key").withColumnRenamed("id", "student_id")
+
+
 def student_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Student ids linked through shared normalized e-mails or external ids, grouped to the least id."""
-    f = I.landed_students(spark, folder).select("id", "email", "external_id")
-    a = archived(spark, folder, "students", R.student_fields).select("id", "email", "external_id")
-    recs = f.unionByName(a).filter(F.col("id").isNotNull())
-    keys = recs.select(
-        "id",
-        F.explode(
-            F.array(
-                F.concat(F.lit("e:"), email_key(F.col("email"))),
-                F.concat(F.lit("x:"), F.col("external_id")),
-            )
-        ).alias("key"),
-    )
-    groups = G.connected_components(keys, "id", "key")
-    return groups.select(F.col("id").alias("student_id"), "group_id")
+    return identity_groups(I.landed_students(spark, folder), archived(spark, folder, "students", R.student_fields))
 
 
 def archive_vs_fresh_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,7 +298,7 @@ def _sql_decimal(doc: str, key: str) -> str:
             f"THEN TRY_CAST({v} AS DECIMAL(38, 9)) END")
 
 
-def _versions_sql(prefix: str, entity: str, fetched_cols: str, archived_cols: str) -> str:
+def versions_sql(prefix: str, entity: str, fetched_cols: str, archived_cols: str) -> str:
     return f"""
 WITH recs AS ({I.LANDED_RECORDS_SQL.format(prefix=prefix)}),
 fetched AS (
@@ -327,7 +322,7 @@ SELECT {out_cols}, CASE src WHEN 1 THEN 'fetched' ELSE 'archived' END AS source
 """
 
 
-STUDENT_VERSIONS_SQL = _versions_sql(
+STUDENT_VERSIONS_SQL = versions_sql(
     "students", "students",
     f"""{I.sql_text("r", "firstName")} AS first_name, {I.sql_text("r", "lastName")} AS last_name,
        {I.sql_text("r", "email")} AS email, {I.sql_bigint("r", "institutionId")} AS institution_id,
@@ -344,7 +339,7 @@ STUDENT_ROSTER_UPSERT_SQL = _latest_wins_sql(
     STUDENT_VERSIONS_SQL, "id AS student_id, first_name, last_name, email, institution_id, grade, status, updated_at",
 )
 
-GOAL_VERSIONS_SQL = _versions_sql(
+GOAL_VERSIONS_SQL = versions_sql(
     "goals", "goals",
     f"""{I.sql_bigint("r", "studentId")} AS student_id, {I.sql_text("r", "status")} AS status,
        {I.sql_bigint("r", "targetScore")} AS target_score, {_sql_decimal("r", "currentScore")} AS current_score,

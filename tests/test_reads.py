@@ -204,3 +204,23 @@ def test_resumed_reads_are_written_once(spark, tmp_path):
     finished = {r.run_id for r in reads.finished_chains(spark, folder).collect()}
     failed = {r.run_id for r in runs.run_outcome_report(spark, folder).filter("outcome = 'failed'").collect()}
     assert {r.run_id for r in unfinished} == failed - finished and all(r.stop_page for r in unfinished)
+
+
+def test_records_missed_between_two_reads(spark, folder, facts):
+    every, outcomes, _ = facts
+    endpoints = {r.endpoint_id: r for r in table(spark, folder, "api_endpoints").collect()}
+    ids = defaultdict(set)
+    for job in (ingest.students_paged_ingest, ingest.goals_paged_ingest):
+        for r in job(spark, folder).filter("id is not null").select("run_id", "id").collect():
+            ids[r.run_id].add(r.id)
+    series = defaultdict(list)
+    for run, r in sorted(every.items(), key=lambda x: (x[1].started_at, x[0])):
+        endpoint = endpoints[r.endpoint_id]
+        if r.resumes_run_id is None and outcomes[run].outcome == "complete" and endpoint.name.startswith(("students", "goals")) and "{since}" not in endpoint.url_template:
+            series[r.endpoint_id, r.institution_id].append(run)
+    expected = set()
+    for (endpoint, _), own in series.items():
+        for a, b, c in zip(own, own[1:], own[2:]):
+            expected |= {(b, endpoints[endpoint].name.split("_")[0], i, a, c) for i in ids[a] & ids[c] - ids[b]}
+    found = reads.records_skipped_by_reads(spark, folder).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from pagewise.plans import ingest, quality, roster, runs, students, traffic
+from pagewise.plans import goals, ingest, quality, roster, runs, students, traffic
 from sqlcheck import assert_same, duck
 
 CASES = {
@@ -38,6 +38,7 @@ CASES = {
     "student_score_trends": (students.student_score_trends, students.STUDENT_SCORE_TRENDS_SQL),
     "student_progress_profile": (students.student_progress_profile, students.STUDENT_PROGRESS_PROFILE_SQL),
     "assessment_fact_table": (students.assessment_fact_table, students.ASSESSMENT_FACT_TABLE_SQL),
+    "goal_completion_curve": (goals.goal_completion_curve, goals.GOAL_COMPLETION_CURVE_SQL),
     "total_pages_type_anomalies": (quality.total_pages_type_anomalies, quality.TOTAL_PAGES_TYPE_ANOMALIES_SQL),
 }
 JSON_COLUMNS = {"envelope_unnest": ("record",)}
