@@ -20,6 +20,8 @@ from pagewise.llm.text import Spans, blocks, words
 
 #: Words whose ids a worker keeps before it starts afresh; bounds its memory.
 KEPT_WORDS = 1_200_000
+#: Words among them that are not sorted in yet.
+LATEST_WORDS = 50_000
 #: White space that the tokenizer knows besides the ASCII kinds that separate words here.
 OTHER_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
@@ -50,14 +52,36 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.places = np.zeros(1 << 16, np.int64)
+        # known words by hash with their numbers: many in sorted order, and the latest ones, which are sorted in now and then
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.latest: dict[int, int] = {}
+
+    def _known(self) -> int:
+        return len(self.hashes) + len(self.latest)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of words given by their sorted hashes, -1 where unknown."""
+        if len(self.latest) > LATEST_WORDS:
+            new = np.fromiter(self.latest.keys(), np.uint64, len(self.latest))
+            order = np.argsort(new)
+            at = np.searchsorted(self.hashes, new[order])
+            self.numbers = np.insert(self.numbers, at, np.fromiter(self.latest.values(), np.uint32, len(new))[order])
+            self.hashes = np.insert(self.hashes, at, new[order])
+            self.latest = {}
+        found = np.full(len(hashes), -1, np.int64)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            found = np.where(self.hashes[at] == hashes, self.numbers[at].astype(np.int64), -1)
+        rest = np.flatnonzero(found < 0)
+        found[rest] = [self.latest.get(h, -1) for h in hashes[rest].tolist()]
+        return found
 
     def _learn(self, hashes: list[int], pieces: list[str]) -> None:
         # a space and letters are one unit to the model; other pieces may have to be split first
         plain = [p[0] == " " and p[1:].isalpha() for p in pieces]
-        known = len(self.slots)
+        known = self._known()
         odd = [p for p, simple in zip(pieces, plain, strict=True) if not simple]
         split = self.tokenizer.encode(odd, is_pretokenized=True, add_special_tokens=False) if odd else None
         ends = np.cumsum(np.bincount(np.array(split.word_ids, np.int64), minlength=len(odd))).tolist() if odd else []
@@ -77,7 +101,7 @@ class Encoder:
             self.places = np.concatenate((self.places, np.zeros_like(self.places)))
         self.ids[start : start + len(ids)] = ids
         self.places[known + 1 : known + len(pieces) + 1] = start + np.cumsum(sizes)
-        self.slots.update(zip(hashes, range(known, known + len(pieces)), strict=True))
+        self.latest.update(zip(hashes, range(known, known + len(pieces)), strict=True))
 
     def encode(self, texts: pa.Array):
         """Yield the ids of each text (null: none) as a uint32 array, in order."""
@@ -89,15 +113,15 @@ class Encoder:
             starts, ends = inner[:-1], inner[1:]
             hashes = Spans(data).hashes(starts, ends)
             distinct, sample, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-            if len(self.slots) > KEPT_WORDS:
+            if self._known() > KEPT_WORDS:
                 self._forget()
-            keys = distinct.tolist()
-            new = [i for i, h in enumerate(keys) if h not in self.slots]
-            raw = data.tobytes()
-            if new:
-                self._learn([keys[i] for i in new], [raw[starts[sample[i]] : ends[sample[i]]].decode() for i in new])
-            places = self.places
-            slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[inverse]
+            slots = self._find(distinct)
+            new = np.flatnonzero(slots < 0)
+            if len(new):
+                raw, known = data.tobytes(), self._known()
+                self._learn(distinct[new].tolist(), [raw[starts[i] : ends[i]].decode() for i in sample[new].tolist()])
+                slots[new] = np.arange(known, known + len(new))
+            places, slots = self.places, slots[inverse]
             sizes = places[slots + 1] - places[slots]
             until = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
             ids = self.ids[np.repeat(places[slots] - until[:-1], sizes) + np.arange(until[-1])]
