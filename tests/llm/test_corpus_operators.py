@@ -111,6 +111,24 @@ def test_edit_distance_band():
             assert line_dedup.within_edits(a, b, edits) == (edit_distance(a, b) <= edits)
 
 
+def test_many_pairs_of_lines_equal_one_by_one():
+    """Lines of very different lengths in one batch, some longer than the narrow band allows for."""
+    rng = random.Random(8)
+    left, right = [], []
+    for size in [*range(0, 400, 7), 1300, 1500, 2600] * 2:
+        a = [rng.choice("abcdef é😀") for _ in range(size)]
+        b = a[: rng.randint(size * 3 // 4, size)] if size % 5 == 0 else list(a)
+        for _ in range(rng.randrange(size // 15 + 2)):
+            if b:
+                b[rng.randrange(len(b))] = rng.choice(("z", "", "xy"))
+        left.append("".join(a))
+        right.append("".join(b))
+    most = [max(2, max(len(a), len(b)) // line_dedup.CHARS_PER_EDIT) for a, b in zip(left, right)]
+    expected = [line_dedup.within_edits(*x) for x in zip(left, right, most)]
+    assert line_dedup.close_texts(left, right, 2).tolist() == expected and 0 < sum(expected) < len(expected)
+    assert line_dedup.close_texts([], [], 2).tolist() == []
+
+
 def test_line_dedup_equals_all_pairs(spark):
     rng = random.Random(3)
     base = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(15, 45))) for _ in range(15)]
