@@ -175,6 +175,23 @@ def test_long_lines_may_differ_more(spark):
     assert len(base) < sum(x != "" for x in expected.values()) < len(rows) - 20
 
 
+def test_lines_that_repeat_a_passage_within_themselves(spark):
+    rng = random.Random(5)
+    passage = "all of this is said again and again. "
+    rows = []
+    for i in range(40):
+        line = list(passage * (8 + i % 3))
+        for _ in range(i % 6):
+            line[rng.randrange(len(line))] = rng.choice(("z", "", "xy"))
+        rows.append((i, "".join(line).strip()))
+    kept = []
+    for i, line in rows:
+        if not any(edit_distance(line, x) <= max(2, max(len(line), len(x)) // line_dedup.CHARS_PER_EDIT) for _, x in rows[:i]):
+            kept.append(i)
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in found.filter("text != ''").collect()) == kept
+
+
 def test_short_lines_repeat_exactly(spark):
     rows = [(1, "Yes.\n\nNo.\n\n Yes.\nYes!"), (2, "No.\nNo.\nWell.\n")]
     found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
