@@ -30,7 +30,8 @@ SHINGLE = 5
 SIMILARITY = 80
 #: Sets of fewer elements than this use one-deletion signatures.
 SMALL = 64
-SKETCH_WORDS = 8
+#: Bytes of the shortest sketch; longer ones have one to two bits for each element of their set.
+SKETCH_BYTES = 8
 #: Counters of signatures: blocks that tasks add up apart, and counters in each.
 COUNTERS = (256, 4096)
 SEED = np.uint64(0xD6E8FEB86659FD93)
@@ -128,23 +129,25 @@ def set_facts(documents: DataFrame) -> DataFrame:
     """``id``, ``n`` (set size), ``set_key`` and ``sketch`` of each document (``id``, ``text``).
 
     Bit i of the sketch is the parity of the elements that hash to i, so sketches differ in
-    no more bits than their sets in elements.
+    no more bits than their sets in elements. Lengths of sketches are powers of two: the halves
+    of a longer one, added, are the sketch of half its length.
     """
 
-    @F.arrow_udf("n bigint, set_key bigint, sketch array<bigint>")
+    @F.arrow_udf("n bigint, set_key bigint, sketch binary")
     def facts(texts: pa.Array) -> pa.Array:
         sizes, keys, sketches = [], [], []
         for _, data, offsets in blocks(texts):
             elements, edges = shingle_sets(data, offsets)
             sizes.append(np.diff(edges))
             keys.append(_set_keys(elements, edges))
-            bits = SKETCH_WORDS * 64
-            owner = np.repeat(np.arange(len(offsets) - 1), sizes[-1])
-            odd = np.bincount(owner * bits + (elements % np.uint64(bits)).astype(np.int64), minlength=(len(offsets) - 1) * bits) % 2
-            sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            bits = np.maximum(SKETCH_BYTES * 8, 1 << np.frexp(sizes[-1].astype(float))[1].astype(np.int64))
+            ends = np.cumsum(bits)
+            first, own = (np.repeat(x, sizes[-1]) for x in (ends - bits, bits))
+            odd = np.bincount(first + (elements & (own - 1).astype(np.uint64)).astype(np.int64), minlength=int(ends[-1])) & 1
+            packed = np.packbits(odd.astype(np.uint8))
+            sketches += [packed[a:b].tobytes() for a, b in zip((ends - bits) // 8, ends // 8, strict=True)]
         join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
-        sketch = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * SKETCH_WORDS, pa.int32()), pa.array(join(sketches)))
-        return pa.StructArray.from_arrays([pa.array(join(sizes)), pa.array(join(keys).astype(np.int64)), sketch], ["n", "set_key", "sketch"])
+        return pa.StructArray.from_arrays([pa.array(join(sizes)), pa.array(join(keys).astype(np.int64)), pa.array(sketches, pa.binary())], ["n", "set_key", "sketch"])
 
     return documents.select("id", facts(F.col("text")).alias("f")).select("id", "f.*")
 
@@ -247,12 +250,24 @@ def candidate_groups(documents: DataFrame) -> DataFrame:
     return signed.repartition(buckets, "bucket").mapInArrow(group, "askers array<bigint>, others array<bigint>")
 
 
+def sketch_distance(a: np.ndarray, b: np.ndarray) -> int:
+    """Bits in which two sketches differ, at the length of the shorter one."""
+    shorter = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, shorter)) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def similar_pairs(pairs: DataFrame, facts: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of the distinct pairs (``a``, ``b``) of set keys whose sets are similar enough."""
     side = lambda s: facts.select(F.col("set_key").alias(s), F.col("id").alias(f"{s}_id"), F.col("n").alias(f"{s}_n"), F.col("sketch").alias(f"{s}_sketch"))
-    known = pairs.join(side("a"), "a").join(side("b"), "b")
-    apart = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    near = saved(known.filter(apart * (100 + SIMILARITY) <= (F.col("a_n") + F.col("b_n")) * (100 - SIMILARITY)).select("a", "b", "a_id", "b_id"), "near-sets")
+
+    @F.arrow_udf("bigint")
+    def apart(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([sketch_distance(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair)) for pair in zip(left, right, strict=True)], pa.int64())
+
+    known = pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * F.least("a_n", "b_n") >= SIMILARITY * F.greatest("a_n", "b_n"))
+    close = apart("a_sketch", "b_sketch") * (100 + SIMILARITY) <= (F.col("a_n") + F.col("b_n")) * (100 - SIMILARITY)
+    near = saved(known.filter(close).select("a", "b", "a_id", "b_id"), "near-sets")
 
     @F.arrow_udf("binary")
     def elements(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, on small rows made up for these tests."""
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -103,6 +104,19 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def test_sketches_of_any_length_never_differ_more_than_their_sets(spark):
+    base = [f"w{i}" for i in range(900)]
+    texts = [" ".join(base[a:b]) for a, b in ((0, 900), (0, 700), (100, 900), (0, 60), (0, 70), (5, 64), (0, 6), (0, 0))]
+    rows = near_duplicates.set_facts(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).orderBy("id").collect()
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    sketches = [np.frombuffer(r.sketch, np.uint64) for r in rows]
+    assert len({len(x) for x in sketches}) > 2
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        assert near_duplicates.sketch_distance(sketches[a], sketches[b]) <= len(sets[a] ^ sets[b])
+    # sets that differ in a fifth of their elements show most of it
+    assert near_duplicates.sketch_distance(sketches[0], sketches[1]) > 150
+
+
 def test_edit_distance_band():
     rng = random.Random(1)
     for _ in range(3000):
