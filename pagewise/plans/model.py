@@ -17,6 +17,8 @@ no student is on both sides and a goal stays on its side in every load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
+from pagewise.operators.graph import checkpoint_ready
 from pagewise.operators.merge import merge_rows
 from pagewise.plans import ingest as I
 from pagewise.plans import roster as RO
@@ -140,8 +143,14 @@ def build_pipeline() -> Pipeline:
 
 
 def fit(features: DataFrame) -> PipelineModel:
-    """Fit the pipeline on the training split."""
-    return build_pipeline().fit(features.filter(F.col("split") == "train"))
+    """Fit the pipeline on the training split; the model is stored under ``spark.checkpoint.dir``."""
+    spark = features.sparkSession
+    checkpoint_ready(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = f"{base.rstrip('/')}/goal-model-{uuid.uuid4().hex}"
+    build_pipeline().fit(features.filter(F.col("split") == "train")).save(folder)
+    # a model fresh from fitting holds its session, which cannot be sent to tasks once any query was observed
+    return PipelineModel.load(folder)
 
 
 def goal_completion_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pagewise.plans import model, roster
@@ -34,6 +35,13 @@ def test_goal_model_beats_chance_on_held_out_goals(spark):
     assert (m.held_out_goals, m.completed_goals) == (len(rows), len(yes)) and m.accuracy == pytest.approx(q.accuracy)
 
 
+def test_model_scores_goals_after_an_observed_query(spark, data_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert model.goal_completion_model(spark, data_dir).filter("p_completed between 0 and 1").count() > 0
+
+
 def test_metrics_of_one_class_and_of_nothing(spark):
     rows = spark.createDataFrame([(1.0, 0.7, 1.0), (1.0, 0.2, 0.0)], "label double, p_completed double, predicted double")
     assert tuple(model.completion_metrics(rows).first()) == (2, 2, 1, 0, 0.5, None)
