@@ -143,6 +143,44 @@ def test_many_pairs_of_lines_equal_one_by_one():
     assert line_dedup.close_texts([], [], 2).tolist() == []
 
 
+def changed_copies(rng, base, copies, most):
+    """``base`` with up to ``most`` characters changed at even distances, as often as asked for."""
+    for _ in range(copies):
+        line, n = list(base), rng.randrange(most + 1)
+        for k in range(n):
+            line[(2 * k + 1) * len(line) // (2 * n)] = rng.choice(("z", "", "éé"))
+        yield "".join(line)
+
+
+@pytest.mark.parametrize("key", ["long", "string"])
+def test_changed_copies_of_long_lines_equal_all_pairs(spark, key):
+    """Lines of all bands. Copies are often like a later line only, or like some of many earlier ones."""
+    rng = random.Random(5)
+    lines = []
+    for size in (58, 79, 81, 125, 180, 230, 420):
+        base = "".join(rng.choice("abcdefghijklmnopqrst ") for _ in range(size)).strip()
+        lines += changed_copies(rng, base, 14, max(2, size // 20) + 1)
+    rng.shuffle(lines)
+    rows = [(f"{i:03d}" if key == "string" else i, line) for i, line in enumerate(lines)]
+    most = lambda a, b: max(2, max(len(a), len(b)) // line_dedup.CHARS_PER_EDIT)
+    expected = {i: "" if any(line_dedup.within_edits(line, y, most(line, y)) for _, y in rows[:n]) else line for n, (i, line) in enumerate(rows)}
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, f"doc_id {key}, text string").repartition(5))
+    assert {r.doc_id: r.text for r in found.collect()} == expected
+    assert 10 < sum(x == "" for x in expected.values()) < len(rows) - 10
+
+
+def test_copies_of_one_line_meet_few_others(spark):
+    """Pairs to compare grow with the number of copies, not with its square."""
+    rng = random.Random(6)
+    base = "".join(rng.choice("abcdefghijklmnopqrst ") for _ in range(300)).strip()
+    lines = sorted(set(changed_copies(rng, base, 900, 7)))
+    rows = [(i, i, i, line) for i, line in enumerate(lines)]
+    frame = spark.createDataFrame(rows, "key long, name long, age int, line string")
+    chars = [300 * len(lines)] * len(line_dedup.length_bands(2))
+    assert len(lines) > 300
+    assert len(lines) < line_dedup.close_lines(frame, chars, 2).count() < 12 * len(lines)
+
+
 def test_line_dedup_equals_all_pairs(spark):
     rng = random.Random(3)
     base = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(15, 45))) for _ in range(15)]
