@@ -169,6 +169,21 @@ def test_changed_copies_of_long_lines_equal_all_pairs(spark, key):
     assert 10 < sum(x == "" for x in expected.values()) < len(rows) - 10
 
 
+def test_long_lines_mark_few_pieces():
+    """Enough pieces apart that edits can't touch all of them, but not many more."""
+    rng = random.Random(8)
+    lines = ["".join(rng.choice("abcdefghijklmnopqrst ") for _ in range(rng.randrange(57, 2500))) for _ in range(200)]
+    sizes = np.array([len(x) for x in lines])
+    hashes, own, at = line_dedup.marked_pieces(np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32), sizes, 10)
+    for i, size in enumerate(sizes):
+        apart, end = 0, 0
+        for place in at[own == i]:
+            if place >= end:
+                apart, end = apart + 1, place + 10
+        assert apart > size // 19 and end <= size
+    assert len(hashes) < 0.13 * sizes.sum()
+
+
 def test_copies_of_one_line_meet_few_others(spark):
     """Pairs to compare grow with the number of copies, not with its square."""
     rng = random.Random(6)
