@@ -9,7 +9,7 @@ def steps(df):
     return df._jdf.queryExecution().optimizedPlan().toString().lower()
 
 
-@pytest.mark.parametrize("job, texts", [(quality.envelope_unnest, 1), (quality.records_apply_schema, 2), (quality.schema_drift_by_day, 2)])
+@pytest.mark.parametrize("job, texts", [(quality.envelope_unnest, 1), (quality.records_apply_schema, 2), (quality.schema_drift_by_day, 2), (quality.records_infer_schema, 3)])
 def test_each_text_is_parsed_once(spark, data_dir, job, texts):
     """Of unnested records, both the body and the record; field names and totals of a day both read the bodies; archived records count too."""
     assert 0 < steps(job(spark, data_dir)).count("parsejson") <= texts
