@@ -196,6 +196,16 @@ def test_copies_of_one_line_meet_few_others(spark):
     assert len(lines) < line_dedup.close_lines(frame, chars, 2).count() < 12 * len(lines)
 
 
+def test_long_lines_of_common_syllables_seldom_meet(spark):
+    """Lines that have only frequent pieces in common would be compared ever more often as a corpus grows."""
+    rng = random.Random(3)
+    syllables = ["th", "er", "on", "an", "re", "he", "in", "ed", "nd", "ha", "at", "en", "es", "of", "or", "nt"]
+    lines = ["".join(rng.choice(syllables) + " " * (rng.random() < 0.4) for _ in range(500)) for _ in range(1500)]
+    frame = spark.createDataFrame([(i, i, line, i) for i, line in enumerate(lines)], "key long, name long, line string, age int")
+    chars = [sum(map(len, lines))] * len(line_dedup.length_bands(2))
+    assert line_dedup.close_lines(frame, chars, 2, frame).filter("a != b").count() < len(lines) // 3
+
+
 def test_line_dedup_equals_all_pairs(spark):
     rng = random.Random(3)
     base = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(15, 45))) for _ in range(15)]
