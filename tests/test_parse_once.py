@@ -2,7 +2,7 @@
 
 import pytest
 
-from pagewise.plans import quality
+from pagewise.plans import ingest, quality, runs
 
 
 def steps(df):
@@ -17,3 +17,9 @@ def test_each_text_is_parsed_once(spark, data_dir, job, texts):
 
 def test_field_names_need_no_record_texts(spark, data_dir):
     assert "tojson" not in steps(quality.schema_drift_by_day(spark, data_dir))
+
+
+@pytest.mark.parametrize("job", [runs.failed_run_quarantine, ingest.students_paged_ingest, ingest.assessment_results_flatten])
+def test_bodies_are_not_parsed_again_for_each_decision(spark, data_dir, job):
+    """Failed runs and latest pages are told from the same facts that hold the records."""
+    assert "parsejson" not in steps(job(spark, data_dir))
