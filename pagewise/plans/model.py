@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
+from pagewise.operators import records as R
 from pagewise.operators.graph import checkpoint_ready
 from pagewise.operators.merge import merge_rows
 from pagewise.plans import ingest as I
@@ -62,8 +63,7 @@ def _history_fields(item: Column) -> Column:
 
 def _goal_fields(item: Column) -> Column:
     return F.struct(
-        J.as_bigint(J.field(item, "id")).alias("id"),
-        J.as_timestamp(J.field(item, "updatedAt")).alias("updated_at"),
+        R.goal_fields(item).alias("state"),
         J.as_text(J.field(item, "subject")).alias("subject"),
         J.as_text(J.field(item, "goalType")).alias("goal_type"),
     )
@@ -98,10 +98,11 @@ def with_history(goals: DataFrame, versions: DataFrame) -> DataFrame:
 
 def labelled_goals(spark: SparkSession, folder: str) -> DataFrame:
     """Current goals with label (1 completed, 0 abandoned, NULL otherwise), split, subject and type."""
-    goals = RO.goal_state_upsert(spark, folder)
     eps = C.endpoints_named(spark, folder, prefix="goals")
+    landed = I.land_with_fields(spark, folder, eps, _goal_fields).select("*", "state.*").drop("state")
+    goals = RO.current_goals(landed, RO.archived(spark, folder, "goals", R.goal_fields))
     kinds = (
-        I.land_with_fields(spark, folder, eps, _goal_fields).filter(F.col("id").isNotNull())
+        landed.filter(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("goal_id"))
         .agg(F.max_by(F.struct("subject", "goal_type"), "updated_at").alias("k"))
         .select("goal_id", "k.subject", "k.goal_type")

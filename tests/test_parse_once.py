@@ -2,7 +2,7 @@
 
 import pytest
 
-from pagewise.plans import ingest, quality, runs
+from pagewise.plans import ingest, model, quality, runs
 
 
 def steps(df):
@@ -23,3 +23,8 @@ def test_field_names_need_no_record_texts(spark, data_dir):
 def test_bodies_are_not_parsed_again_for_each_decision(spark, data_dir, job):
     """Failed runs and latest pages are told from the same facts that hold the records."""
     assert "parsejson" not in steps(job(spark, data_dir))
+
+
+def test_goals_are_landed_once_for_their_model(spark, data_dir):
+    """Their state, subject and type come from one pass over the bodies, which features then need no more."""
+    assert "body" not in steps(model.goal_features(spark, data_dir))
