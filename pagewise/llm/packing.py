@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagewise.llm.memory import trim
 from pagewise.llm.tables import read, running_totals, saved
 from pagewise.llm.tokens import encoder, tokenizer_file
 
@@ -67,8 +68,7 @@ def cut_documents(documents: DataFrame, definition: str, size: int = SEQUENCE, t
     32-bit integers. A null text is empty, so its only token is the end of document.
     """
 
-    @F.arrow_udf(f"doc_tokens bigint, pieces {PIECES}")
-    def cut(texts: pa.Array) -> pa.Array:
+    def pieces_of(texts: pa.Array) -> pa.Array:
         totals, counts, starts, lengths, sums = [], [0], [], [], []
         for ids in encoder(definition).encode(texts):
             ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
@@ -84,6 +84,15 @@ def cut_documents(documents: DataFrame, definition: str, size: int = SEQUENCE, t
             [pa.array(totals, pa.int64()), pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pieces)], ["doc_tokens", "pieces"]
         )
 
+    @F.arrow_udf(f"doc_tokens bigint, pieces {PIECES}")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts = None
+        for texts in batches:
+            yield pieces_of(texts)
+        del texts
+        # more workers than run at once may wait for tasks, each with its encoder
+        trim()
+
     return documents.withColumn("_cut", cut(F.col(text)))
 
 

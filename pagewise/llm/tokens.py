@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pagewise.llm.memory import keep
+from pagewise.llm.memory import keep, trim
 from pagewise.llm.text import Spans, blocks, words
 
 #: Words whose ids a worker keeps before it starts afresh; bounds its memory.
@@ -39,6 +39,13 @@ def tokenizer_file(path: str | None = None) -> str:
         return f.read()
 
 
+def _doubled(values: np.ndarray) -> np.ndarray:
+    """``values`` with as much room again, which takes no memory before it is used."""
+    out = np.zeros(2 * len(values), values.dtype)
+    out[: len(values)] = values
+    return out
+
+
 class Encoder:
     """Encodes texts; strings of special tokens in a text are ordinary text."""
 
@@ -49,10 +56,13 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        # kept ids take half the memory where the vocabulary is small enough
+        self.kind = np.uint16 if max(self.tokenizer.get_vocab().values(), default=0) < 1 << 16 else np.uint32
         self._forget()
+        trim()
 
     def _forget(self) -> None:
-        self.ids = np.zeros(1 << 16, np.uint32)
+        self.ids = np.zeros(1 << 16, self.kind)
         self.places = np.zeros(1 << 16, np.int64)
         # known words by hash with their numbers: many in sorted order, and the latest ones, which are sorted in now and then
         self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
@@ -96,9 +106,9 @@ class Encoder:
             sizes.append(len(new))
         start = int(self.places[known])
         while start + len(ids) > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
+            self.ids = _doubled(self.ids)
         while known + len(pieces) >= len(self.places):
-            self.places = np.concatenate((self.places, np.zeros_like(self.places)))
+            self.places = _doubled(self.places)
         self.ids[start : start + len(ids)] = ids
         self.places[known + 1 : known + len(pieces) + 1] = start + np.cumsum(sizes)
         self.latest.update(zip(hashes, range(known, known + len(pieces)), strict=True))
@@ -124,7 +134,7 @@ class Encoder:
             places, slots = self.places, slots[inverse]
             sizes = places[slots + 1] - places[slots]
             until = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
-            ids = self.ids[np.repeat(places[slots] - until[:-1], sizes) + np.arange(until[-1])]
+            ids = self.ids[np.repeat(places[slots] - until[:-1], sizes) + np.arange(until[-1])].astype(np.uint32)
             edges = until[np.searchsorted(starts, offsets)]
             for i in range(len(offsets) - 1):
                 if odd[row + i]:

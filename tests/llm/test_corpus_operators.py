@@ -8,12 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pagewise.llm import chat, line_dedup, main_text, mixing, near_duplicates, packing, repetition, token_files, topk, warc
 from pagewise.llm.tables import shared_folder
-from pagewise.llm.tokens import tokenizer_file
+from pagewise.llm.tokens import encoder, tokenizer_file
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCS = "doc_id long, text string, source string, N_WORDS int"
@@ -300,6 +301,14 @@ def test_token_files_round_trip(spark, frame, documents):
     assert (doc, len(ids), crc(ids)) == (expected[1][0], *expected[1][2:])
 
 
+def test_workers_keep_known_ids_in_two_bytes_each():
+    kept = encoder(tokenizer_file())
+    text = " ".join(f"w{i}é" for i in range(30_000))
+    (ids,) = kept.encode(pa.array([text]))
+    assert ids.dtype == np.uint32 and ids.tolist() == tokens(text, 0)[:-1]
+    assert kept.ids.itemsize == 2
+
+
 def test_packing_places_every_token_once(frame, documents):
     rows = packing.pack(frame, tokenizer_file()).collect()
     texts = {doc: tokens(text, 0) for doc, text, *_ in documents}
