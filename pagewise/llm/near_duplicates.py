@@ -9,6 +9,10 @@ as many, and signatures for each segment with any one element deleted, so that o
 a segment is forgiven. There are a few more segments than the bound needs, so the larger set of
 a pair may leave some out: it asks with those whose signatures are rarest among all
 documents, the fullest first. Signatures of passages that many documents share cost nothing then.
+
+Sets with a common signature are first compared with two of them only, which mostly connects them all. The rest
+meet again by their rarest elements: many changed copies of one text have common signatures, though
+few of them are similar, and these differ in elements that hardly any other copy has.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.llm.memory import release
@@ -337,6 +341,41 @@ def bloom(ids: DataFrame, column: str):
     return held
 
 
+def unconnected(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """``members`` (``g``, ``m``) of groups that lie in several components, with their component ``c``."""
+    placed = members.join(parts, F.col("m") == F.col("node"), "left").select(*members.columns, F.coalesce("component", "m").alias("c"))
+    split = placed.groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low < high").select("g")
+    return placed.join(split, "g")
+
+
+def rare_elements(members: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Elements ``g`` by which similar sets among ``members`` (``m``) meet, with the set's size ``n`` and the element's place ``at``.
+
+    Elements are in order of how many members have them. Two similar sets have their first common element early in
+    both, since all before it are differences. Changed copies of one text differ in rare elements, and so do
+    documents that have one passage in common, so few of them meet.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def elements(texts: pa.Array) -> pa.Array:
+        values, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        for _, data, offsets in blocks(texts):
+            found, edges = shingle_sets(data, offsets)
+            values.append(found)
+            sizes.append(np.diff(edges))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(values).view(np.int64)))
+
+    known = saved(members.select("m").distinct().join(nodes, F.col("m") == F.col("set_key")).select("m", F.col("id").alias("first"), "n"), "set-members")
+    texts = documents.filter(bloom(known, "first")(F.col("id"))).join(known, F.col("id") == F.col("first"))
+    single = texts.dropDuplicates(["m"]).select("m", "n", F.explode(elements("text")).alias("g"))
+    shared = single.withColumn("held", F.count("*").over(Window.partitionBy("g"))).filter("held > 1")
+    ordered = shared.groupBy("m", "n").agg(F.array_sort(F.collect_list(F.struct("held", "g"))).alias("own"))
+    # those that no other member has come before all these
+    alone = F.col("n") - F.size("own")
+    early = F.slice("own", F.lit(1), F.greatest(F.lit(0), F.floor(F.col("n") * (100 - SIMILARITY) / 100) + 1 - alone).cast("int"))
+    return ordered.select("m", "n", alone.alias("alone"), F.posexplode(early).alias("at", "e")).select("e.g", "m", "n", (F.col("alone") + F.col("at")).alias("at"))
+
+
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` (the smallest ``key`` reachable over similar documents) for each row.
 
@@ -358,16 +397,24 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     links = saved(similar_pairs(star, nodes, documents), "set-links")
     parts = saved(link_components(links, "a", "b"), "set-parts")
 
-    # then askers and all others of a group that are not connected yet
-    marked = lambda keys, asks: F.transform(keys, lambda x: F.struct(x.alias("m"), F.lit(asks).alias("asks")))
+    # members of a group that are not connected yet meet again by their rare elements
     several = groups.filter(F.size("askers") + F.size("others") > 2)
-    members = several.select(F.xxhash64("askers", "others").alias("g"), F.inline(F.concat(marked("askers", True), marked("others", False))))
-    placed = members.distinct().join(parts, F.col("m") == F.col("node"), "left").select("g", "m", "asks", F.coalesce("component", "m").alias("c"))
-    split = placed.groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low < high").select("g")
-    placed = saved(placed.join(split, "g"), "set-rests")
-    other = placed.select("g", F.col("m").alias("m2"), F.col("asks").alias("asks2"), F.col("c").alias("c2"))
-    rest = placed.filter("asks").join(other, "g").filter("c < c2 or c > c2 and not asks2").select(pair(F.col("m"), F.col("m2")).alias("p")).select("p.*").distinct()
-    more = saved(similar_pairs(rest.join(star, ["a", "b"], "left_anti"), nodes, documents), "set-links")
+    members = several.select(F.xxhash64("askers", "others").alias("g"), F.explode(F.concat("askers", "others")).alias("m")).distinct()
+    placed = saved(unconnected(saved(rare_elements(unconnected(members, parts), nodes, documents), "set-elements"), parts), "set-rests")
+    # no more than the elements from the first common one on can be common
+    possible = f"{100 + SIMILARITY} * least(n - at, n2 - at2) >= {SIMILARITY} * (n + n2)"
+    other = lambda rows: rows.select("g", *[F.col(c).alias(f"{c}2") for c in ("m", "c", "n", "at")])
+
+    # again first with one of them, that with the fewest rarer elements
+    middle = placed.groupBy("g").agg(F.min(F.struct("at", "m", "c", "n")).alias("hub")).select("g", "hub.*")
+    near = placed.join(other(middle), "g").filter(f"c != c2 and {possible}").select(pair(F.col("m"), F.col("m2")).alias("p")).select("p.*").distinct()
+    tried = saved(near.join(star, ["a", "b"], "left_anti"), "set-pairs")
+    links = saved(links.unionByName(similar_pairs(tried, nodes, documents)), "set-links")
+    parts = saved(link_components(links, "a", "b"), "set-parts")
+
+    placed = saved(unconnected(placed.drop("c"), parts), "set-rests")
+    rest = placed.join(other(placed), "g").filter(f"c < c2 and {possible}").select(pair(F.col("m"), F.col("m2")).alias("p")).select("p.*").distinct()
+    more = saved(similar_pairs(rest.join(star.unionByName(tried), ["a", "b"], "left_anti"), nodes, documents), "set-links")
     parts = link_components(links.unionByName(more), "a", "b")
 
     named = nodes.select("set_key", "id").join(parts, F.col("set_key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_key"))

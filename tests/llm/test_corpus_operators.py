@@ -96,6 +96,33 @@ def test_near_duplicates_equal_all_pairs(frame, documents):
     assert len(links) > 10
 
 
+def test_copies_with_many_changes_each_are_not_all_compared(spark, monkeypatch):
+    rng, copies = random.Random(3), 300
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(copies):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 9)):
+            words[at] = f"x{i}x{at}"
+        texts.append(" ".join(words))
+    compared, similar_pairs = [], near_duplicates.similar_pairs
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "similar_pairs", counted)
+    rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sets = [{tuple(w[i : i + 5]) for i in range(146)} for w in map(str.split, texts)]
+    component = {r.doc_id: r.component_id for r in rows}
+    similar = {(a, b) for a in range(copies) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert similar and all(component[a] == component[b] for a, b in similar)
+    linked = {x for pair in similar for x in pair}
+    assert all(component[i] == i for i in range(copies) if i not in linked) and len(linked) < copies - 50
+    # beyond the first comparison, in which each meets a few others
+    assert sum(compared[1:]) < 10 * copies
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
